@@ -279,10 +279,6 @@ def apply_changes(
     for k in keys:
         key_set = key_set & F.col(k).isNotNull()
     rows = changes.select(*keys, "op", "seq", *values).where(key_set)
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("last_delete"),
-    )
     if state is not None:
         seed = state.select(
             *keys,
@@ -297,7 +293,43 @@ def apply_changes(
             *[F.col(v) for v in values],
         )
         rows = rows.unionByName(seed)
+    remaining = after_last_delete(rows, keys, hot_key_rows, salt_buckets)
+
+    is_update = F.col("op") == "UPDATE"
+    aggs = [F.min_by(F.struct("op", *values), F.col("seq")).alias("_first")]
+    for v in values:
+        aggs.append(
+            F.max_by(F.col(v), F.when(is_update & F.col(v).isNotNull(), F.col("seq"))).alias(f"_last_{v}")
+        )
+    folded = remaining.groupBy(*keys).agg(*aggs)
+    created_by_insert = F.col("_first.op") == "INSERT"
+    return folded.select(
+        *keys,
+        *[
+            F.coalesce(F.col(f"_last_{v}"), F.when(created_by_insert, F.col(f"_first.{v}"))).alias(v)
+            for v in values
+        ],
+    )
 
+
+def after_last_delete(
+    rows: DataFrame, keys: Sequence[str], hot_key_rows: int = 1_000_000, salt_buckets: int = 64
+) -> DataFrame:
+    """Rows that come after the last DELETE of their key, in ``seq`` order.
+
+    ``rows`` carries the key columns, ``op`` and an orderable ``seq``.  One
+    aggregation per key (combined map-side) finds the last delete and the
+    key's row count; a join on the key then drops the rows at or before it.
+    Keys with at least ``hot_key_rows`` rows are spread over up to
+    ``salt_buckets`` join partitions, and their delete marks are copied to
+    each; the hot-key list has at most rows / ``hot_key_rows`` entries, which
+    bounds its broadcast.
+    """
+    keys = list(keys)
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("last_delete"),
+    )
     hot = F.broadcast(
         stats.where(F.col("n") >= hot_key_rows).select(
             *keys,
@@ -319,22 +351,7 @@ def apply_changes(
             F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt"),
         )
     )
-    remaining = salted.join(deletes, [*keys, "salt"], "left").where(
+    kept = salted.join(deletes, [*keys, "salt"], "left").where(
         F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))
     )
-
-    is_update = F.col("op") == "UPDATE"
-    aggs = [F.min_by(F.struct("op", *values), F.col("seq")).alias("_first")]
-    for v in values:
-        aggs.append(
-            F.max_by(F.col(v), F.when(is_update & F.col(v).isNotNull(), F.col("seq"))).alias(f"_last_{v}")
-        )
-    folded = remaining.groupBy(*keys).agg(*aggs)
-    created_by_insert = F.col("_first.op") == "INSERT"
-    return folded.select(
-        *keys,
-        *[
-            F.coalesce(F.col(f"_last_{v}"), F.when(created_by_insert, F.col(f"_first.{v}"))).alias(v)
-            for v in values
-        ],
-    )
+    return kept.drop("buckets", "salt", "last_delete")
