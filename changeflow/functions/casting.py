@@ -67,7 +67,7 @@ def cut_timestamp(text: Column) -> Column:
 
 def strict_date(text: Column) -> Column:
     """A valid ``yyyy-MM-dd`` date, else unset."""
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def byte_text(text: Column) -> Column:
