@@ -200,14 +200,14 @@ def udaf_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_long_average(spark: SparkSession) -> None:
-    """Register ``long_average(x)`` for SQL: mean of non-null longs, NaN for none."""
-    from pyspark.sql.functions import PandasUDFType
+    """Register ``long_average(x)`` for SQL: mean of non-null longs, NaN for none.
 
-    def long_average(values):
-        kept = values.dropna()
-        return float(kept.astype("int64").mean()) if len(kept) else float("nan")
+    It runs as a grouped pandas aggregate, which sees each group whole, so
+    jobs use the built-in form above and the name serves SQL callers.
+    """
+    from changeflow.functions.aggregates import long_average
 
-    spark.udf.register("long_average", F.pandas_udf(long_average, "double", PandasUDFType.GROUPED_AGG))
+    spark.udf.register("long_average", long_average)
 
 
 UDAF_AVERAGE_SQL = """
