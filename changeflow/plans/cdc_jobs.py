@@ -147,9 +147,11 @@ def wallet_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def cdc_apply_typed(spark: SparkSession, root: str) -> DataFrame:
     """Final rows of ods_account_wallet after applying account.wallet's changes."""
-    result = apply_typed(wallet_changes(spark, root), WALLET_SCHEMA, ["wallet_id"])
+    changes = wallet_changes(spark, root).persist()
+    result = apply_typed(changes, WALLET_SCHEMA, ["wallet_id"])
     target = run_dir(spark, "ods_account_wallet")
     result.write.mode("overwrite").parquet(target)
+    changes.unpersist()
     return spark.read.parquet(target)
 
 
