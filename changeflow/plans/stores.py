@@ -393,3 +393,96 @@ def snapshot_load_pending(spark: SparkSession, root: str) -> DataFrame:
     if loadable.limit(1).count():
         snapshot_load(spark, root)
     return updated
+
+
+SNAPSHOT_TIME = "2026-11-01 00:00:00"
+
+
+def load_catchup_verify(spark: SparkSession, root: str) -> DataFrame:
+    """Register, check, load, catch up and verify trade.order_info.
+
+    Coverage and schema drift come from the catalogs; the snapshot is loaded
+    into a bucketed table; the change log is replayed from the snapshot time
+    onto it; and the caught-up table is compared with the replica by row
+    count and greatest key.
+    """
+    import datetime as dt
+
+    from changeflow.plans.cdc_jobs import apply_typed
+    from changeflow.plans.feeds import replay_from
+
+    catalog = read_table(spark, root, "catalog_columns")
+    checks = coverage(catalog, read_table(spark, root, "load_registry")).join(
+        drift(catalog).select("database", "table", F.col("status").alias("drift")), ["database", "table"], "left"
+    )
+    source = orders_of(spark, root)
+    snapshot = snapshot_load_table(source, ["order_id"], 8, "ods_trade_order_info_catchup").select(*ORDER_COLUMNS)
+    start = dt.datetime.fromisoformat(SNAPSHOT_TIME).replace(tzinfo=dt.timezone.utc)
+    log = replay_from(read_table(spark, root, "binlog_messages"), start)
+    changes = cdc.route(cdc.explode_rows(cdc.decode_envelopes(log)), read_table(spark, root, "sync_rules"))
+    changes = changes.where(F.col("target") == "ods_trade_order_info")
+    caught_up = write_and_read(spark, apply_typed(changes, source.schema, ["order_id"], state=snapshot), "caught_up")
+    verdict = reconcile(caught_up, read_table(spark, root, "order_info_replica"), "order_id")
+    counts = verdict.select(
+        F.lit("trade").alias("database"),
+        F.lit("order_info").alias("table"),
+        F.lit(snapshot.count()).alias("snapshot_rows"),
+        F.col("source_rows").alias("caught_up_rows"),
+        "replica_rows",
+        "source_max",
+        "replica_max",
+        "equal",
+    )
+    return checks.join(counts, ["database", "table"])
+
+
+def row_differences(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
+    """Per key present on either side: whether it is missing from one side,
+    and which columns differ (null-safe) when it is on both."""
+    cols = [c for c in source.columns if c != key]
+    s, r = source.alias("s"), replica.alias("r")
+    joined = s.join(r, F.col(f"s.{key}") == F.col(f"r.{key}"), "full_outer")
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")), F.lit(c)) for c in cols]),
+        lambda c: c.isNotNull(),
+    )
+    status = (
+        F.when(F.col(f"r.{key}").isNull(), "missing_in_replica")
+        .when(F.col(f"s.{key}").isNull(), "extra_in_replica")
+        .when(F.size(differing) > 0, "differs")
+    )
+    out = joined.select(
+        F.coalesce(F.col(f"s.{key}"), F.col(f"r.{key}")).alias(key),
+        status.alias("status"),
+        F.when(F.col(f"s.{key}").isNotNull() & F.col(f"r.{key}").isNotNull(), differing).alias("columns"),
+    )
+    return out.where(F.col("status").isNotNull())
+
+
+def replica_row_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that are missing, extra or different in the replica, with the differing columns."""
+    return row_differences(orders_of(spark, root), read_table(spark, root, "order_info_replica"), "order_id")
+
+
+REPLICA_ROW_DIFF_SQL = """
+SELECT coalesce(s.order_id, r.order_id) AS order_id,
+       CASE WHEN r.order_id IS NULL THEN 'missing_in_replica' WHEN s.order_id IS NULL THEN 'extra_in_replica'
+            ELSE 'differs' END AS status,
+       CASE WHEN s.order_id IS NOT NULL AND r.order_id IS NOT NULL THEN list_filter([
+            CASE WHEN s.user_id IS DISTINCT FROM r.user_id THEN 'user_id' END,
+            CASE WHEN s.order_no IS DISTINCT FROM r.order_no THEN 'order_no' END,
+            CASE WHEN s.amount IS DISTINCT FROM r.amount THEN 'amount' END,
+            CASE WHEN s.status IS DISTINCT FROM r.status THEN 'status' END,
+            CASE WHEN s.pay_channel IS DISTINCT FROM r.pay_channel THEN 'pay_channel' END,
+            CASE WHEN s.is_paid IS DISTINCT FROM r.is_paid THEN 'is_paid' END,
+            CASE WHEN s.created_at IS DISTINCT FROM r.created_at THEN 'created_at' END,
+            CASE WHEN s.updated_at IS DISTINCT FROM r.updated_at THEN 'updated_at' END,
+            CASE WHEN s.remark IS DISTINCT FROM r.remark THEN 'remark' END], lambda x: x IS NOT NULL) END AS columns
+FROM order_info s FULL OUTER JOIN order_info_replica r ON s.order_id = r.order_id
+WHERE r.order_id IS NULL OR s.order_id IS NULL
+   OR s.user_id IS DISTINCT FROM r.user_id OR s.order_no IS DISTINCT FROM r.order_no
+   OR s.amount IS DISTINCT FROM r.amount OR s.status IS DISTINCT FROM r.status
+   OR s.pay_channel IS DISTINCT FROM r.pay_channel OR s.is_paid IS DISTINCT FROM r.is_paid
+   OR s.created_at IS DISTINCT FROM r.created_at OR s.updated_at IS DISTINCT FROM r.updated_at
+   OR s.remark IS DISTINCT FROM r.remark
+"""
