@@ -53,14 +53,20 @@ def quote_bare_numbers(json_text: Column) -> Column:
     return F.regexp_replace(json_text, _BARE_NUMBER, '":$1"$2"')
 
 
-def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False) -> DataFrame:
+def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False, dedupe: bool = True) -> DataFrame:
     """Topic records to change envelopes, one row per log position.
 
     Redelivered copies of a record share its (topic, partition, offset) and
     collapse to one row.  ``ok`` is false for a value that is not a JSON
     object carrying ``isDdl``; its envelope columns are then null.
+
+    With ``dedupe=False`` copies are kept; a job that filters down to a few
+    tables can then drop copies after filtering (see ``unique_changes``),
+    which shuffles only the rows it keeps instead of the whole raw log.
     """
-    unique = records.select(*POSITION, "timestamp", "value").dropDuplicates(POSITION)
+    unique = records.select(*POSITION, "timestamp", "value")
+    if dedupe:
+        unique = unique.dropDuplicates(POSITION)
     parsed = F.from_json(quote_bare_numbers(F.col("value").cast("string")), ENVELOPE_SCHEMA)
     env = unique.select(*POSITION, "timestamp", parsed.alias("e"))
     flag = F.lower(F.col("e.isDdl"))
@@ -90,6 +96,16 @@ def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False) -> Data
     return env.select(*cols)
 
 
+def unique_changes(changes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per change position, for changes decoded without dedupe.
+
+    Copies of a record are identical, so the rows they explode into are too,
+    and keeping one per (topic, partition, offset, pos) equals dropping the
+    copies before decoding.
+    """
+    return changes.dropDuplicates([*POSITION, "pos", *extra])
+
+
 def split_ddl_dml(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Schema changes and row changes of the decodable envelopes."""
     good = envelopes.where("ok")
@@ -215,13 +231,22 @@ def rekey(changes: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def type_row(row: Column, schema: T.StructType, columns: Sequence[str] | None = None) -> list[Column]:
-    """One typed column per target field, read from a change's text map.
+def typed_rows(changes: DataFrame, schema: T.StructType, columns: Sequence[str] | None = None, keep=()) -> DataFrame:
+    """Changes with one typed column per target field.
 
-    Names match lower-cased; unknown names are ignored; a null, empty or
-    unusable text leaves the column unset.
+    The lower-cased map is built once per change and materialized as its
+    own column before the per-field lookups read it.
+    """
+    lowered = changes.select(*keep, lower_keys(F.col("row")).alias("_row"))
+    return lowered.select(*keep, *type_row_lowered(F.col("_row"), schema, columns))
+
+
+def type_row_lowered(lowered: Column, schema: T.StructType, columns: Sequence[str] | None = None) -> list[Column]:
+    """One typed column per target field, read from a change's lower-cased map.
+
+    Unknown names are ignored; a null, empty or unusable text leaves the
+    column unset.
     """
-    lowered = lower_keys(row)
     wanted = {c.lower() for c in columns} if columns is not None else None
     out = []
     for field in schema.fields:
@@ -229,8 +254,7 @@ def type_row(row: Column, schema: T.StructType, columns: Sequence[str] | None =
         if wanted is not None and name not in wanted:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = F.try_element_at(lowered, F.lit(name))
-        out.append(typed_value(text, field.dataType).alias(field.name))
+        out.append(typed_value(F.try_element_at(lowered, F.lit(name)), field.dataType).alias(field.name))
     return out
 
 

@@ -34,8 +34,10 @@ def decoded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_changes(spark: SparkSession, root: str, database: str, table: str) -> DataFrame:
-    changes = cdc.explode_rows(decoded(spark, root))
-    return changes.where((F.col("database") == database) & (F.col("table") == table))
+    """Row changes of one source table, one per log position."""
+    raw = cdc.decode_envelopes(read_table(spark, root, "binlog_messages"), dedupe=False)
+    changes = cdc.explode_rows(raw)
+    return cdc.unique_changes(changes.where((F.col("database") == database) & (F.col("table") == table)))
 
 
 def cdc_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +89,7 @@ def cdc_coerce_types(spark: SparkSession, root: str) -> DataFrame:
     """trade.order_info changes typed to the snapshot table's columns."""
     schema = order_info_schema(spark, root)
     changes = table_changes(spark, root, "trade", "order_info")
-    return changes.select(*cdc.POSITION, "pos", "op", *cdc.type_row(F.col("row"), schema))
+    return cdc.typed_rows(changes, schema, keep=(*cdc.POSITION, "pos", "op"))
 
 
 def cdc_table_batches(spark: SparkSession, root: str, size: str = "5 seconds") -> DataFrame:
@@ -118,10 +120,8 @@ def cdc_rekey(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_changes(changes: DataFrame, schema: T.StructType, keys: list[str], columns=None) -> DataFrame:
     """Re-keyed changes typed to ``schema``, with their apply order."""
-    steps = cdc.rekey(changes, keys)
-    return steps.select(
-        "op", cdc.seq_struct().alias("seq"), *cdc.type_row(F.col("row"), schema, columns)
-    )
+    steps = cdc.rekey(changes, keys).select("op", cdc.seq_struct().alias("seq"), "row")
+    return cdc.typed_rows(steps, schema, columns, keep=("op", "seq"))
 
 
 def apply_typed(
@@ -139,10 +139,10 @@ def apply_typed(
 
 
 def wallet_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Changes routed to the wallet target by its rule."""
-    changes = cdc.explode_rows(decoded(spark, root))
-    routed = cdc.route(changes, read_table(spark, root, "sync_rules"))
-    return routed.where(F.col("target") == "ods_account_wallet")
+    """Changes routed to the wallet target by its rule, one per log position."""
+    raw = cdc.decode_envelopes(read_table(spark, root, "binlog_messages"), dedupe=False)
+    routed = cdc.route(cdc.explode_rows(raw), read_table(spark, root, "sync_rules"))
+    return cdc.unique_changes(routed.where(F.col("target") == "ods_account_wallet"), ["rule_id"])
 
 
 def cdc_apply_typed(spark: SparkSession, root: str) -> DataFrame:

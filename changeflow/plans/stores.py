@@ -56,8 +56,10 @@ def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changes_of(spark: SparkSession, root: str, database: str, table: str) -> DataFrame:
-    changes = cdc.explode_rows(cdc.decode_envelopes(read_table(spark, root, "binlog_messages")))
-    return changes.where((F.col("database") == database) & (F.col("table") == table))
+    """Row changes of one source table, one per log position."""
+    raw = cdc.decode_envelopes(read_table(spark, root, "binlog_messages"), dedupe=False)
+    changes = cdc.explode_rows(raw).where((F.col("database") == database) & (F.col("table") == table))
+    return cdc.unique_changes(changes)
 
 
 def keyed_delete(spark: SparkSession, root: str) -> DataFrame:
@@ -200,9 +202,11 @@ def wide_filter_value(spark: SparkSession, root: str, bound: str = "Hubei") -> D
     return kept.select("row_key", "family", "qualifier", "value")
 
 
-def apply_flow(spark: SparkSession, root: str, flow: dict) -> DataFrame:
-    changes = changes_of(spark, root, flow["databaseName"], flow["tableName"])
-    return wide.apply_row_changes(
+def cdc_apply_wide(spark: SparkSession, root: str, flow_id: int = 1) -> DataFrame:
+    """Cells of a flow's target after applying its table's changes."""
+    flow = flow_settings(spark, root, flow_id)
+    changes = changes_of(spark, root, flow["databaseName"], flow["tableName"]).persist()
+    cells = wide.apply_row_changes(
         changes,
         flow["hbaseTable"],
         flow["family"],
@@ -210,13 +214,9 @@ def apply_flow(spark: SparkSession, root: str, flow: dict) -> DataFrame:
         bool(flow["uppercaseQualifier"]),
         names_of(flow["excludeColumns"]),
     )
-
-
-def cdc_apply_wide(spark: SparkSession, root: str, flow_id: int = 1) -> DataFrame:
-    """Cells of a flow's target after applying its table's changes."""
-    cells = apply_flow(spark, root, flow_settings(spark, root, flow_id))
     target = run_dir(spark, "wide_target")
     cells.sortWithinPartitions("row_key").write.mode("overwrite").parquet(target)
+    changes.unpersist()
     return spark.read.parquet(target)
 
 
