@@ -53,20 +53,17 @@ def quote_bare_numbers(json_text: Column) -> Column:
     return F.regexp_replace(json_text, _BARE_NUMBER, '":$1"$2"')
 
 
-def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False, dedupe: bool = True) -> DataFrame:
+def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False) -> DataFrame:
     """Topic records to change envelopes, one row per log position.
 
     Redelivered copies of a record share its (topic, partition, offset) and
     collapse to one row.  ``ok`` is false for a value that is not a JSON
     object carrying ``isDdl``; its envelope columns are then null.
 
-    With ``dedupe=False`` copies are kept; a job that filters down to a few
-    tables can then drop copies after filtering (see ``unique_changes``),
-    which shuffles only the rows it keeps instead of the whole raw log.
+    Dropping copies hash-partitions the log by position, which also spreads
+    the JSON parsing evenly over the tasks.
     """
-    unique = records.select(*POSITION, "timestamp", "value")
-    if dedupe:
-        unique = unique.dropDuplicates(POSITION)
+    unique = records.select(*POSITION, "timestamp", "value").dropDuplicates(POSITION)
     parsed = F.from_json(quote_bare_numbers(F.col("value").cast("string")), ENVELOPE_SCHEMA)
     env = unique.select(*POSITION, "timestamp", parsed.alias("e"))
     flag = F.lower(F.col("e.isDdl"))
@@ -96,16 +93,6 @@ def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False, dedupe:
     return env.select(*cols)
 
 
-def unique_changes(changes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per change position, for changes decoded without dedupe.
-
-    Copies of a record are identical, so the rows they explode into are too,
-    and keeping one per (topic, partition, offset, pos) equals dropping the
-    copies before decoding.
-    """
-    return changes.dropDuplicates([*POSITION, "pos", *extra])
-
-
 def split_ddl_dml(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Schema changes and row changes of the decodable envelopes."""
     good = envelopes.where("ok")

@@ -35,9 +35,8 @@ def decoded(spark: SparkSession, root: str) -> DataFrame:
 
 def table_changes(spark: SparkSession, root: str, database: str, table: str) -> DataFrame:
     """Row changes of one source table, one per log position."""
-    raw = cdc.decode_envelopes(read_table(spark, root, "binlog_messages"), dedupe=False)
-    changes = cdc.explode_rows(raw)
-    return cdc.unique_changes(changes.where((F.col("database") == database) & (F.col("table") == table)))
+    changes = cdc.explode_rows(decoded(spark, root))
+    return changes.where((F.col("database") == database) & (F.col("table") == table))
 
 
 def cdc_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -140,9 +139,8 @@ def apply_typed(
 
 def wallet_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes routed to the wallet target by its rule, one per log position."""
-    raw = cdc.decode_envelopes(read_table(spark, root, "binlog_messages"), dedupe=False)
-    routed = cdc.route(cdc.explode_rows(raw), read_table(spark, root, "sync_rules"))
-    return cdc.unique_changes(routed.where(F.col("target") == "ods_account_wallet"), ["rule_id"])
+    routed = cdc.route(cdc.explode_rows(decoded(spark, root)), read_table(spark, root, "sync_rules"))
+    return routed.where(F.col("target") == "ods_account_wallet")
 
 
 def cdc_apply_typed(spark: SparkSession, root: str) -> DataFrame:
