@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from changeflow.functions import text as tx
 from changeflow.functions.casting import strict_integer
 from changeflow.operators import cdc
+from changeflow.operators.ordering import number_rows
 from changeflow.session import run_dir
 from changeflow.sources.tables import read_table
 
@@ -226,12 +227,9 @@ def sort_rows(spark: SparkSession, root: str) -> DataFrame:
     The sort is range-partitioned; positions come from each partition's row
     count, so no single task sees every row.
     """
-    ordered = orders_of(spark, root).select("order_id", "amount", "status").orderBy(
-        F.col("amount").desc(), F.col("status").asc_nulls_last(), F.col("order_id").asc()
-    )
-    numbered = ordered.rdd.zipWithIndex().map(lambda p: (p[1] + 1, *p[0]))
-    schema = T.StructType([T.StructField("pos", T.LongType()), *ordered.schema.fields])
-    return spark.createDataFrame(numbered, schema)
+    rows = orders_of(spark, root).select("order_id", "amount", "status")
+    order = [F.col("amount").desc(), F.col("status").asc_nulls_last(), F.col("order_id").asc()]
+    return number_rows(rows, order).select("pos", "order_id", "amount", "status")
 
 
 SORT_ROWS_SQL = """
