@@ -68,3 +68,27 @@ def test_retract_stream_nets_to_final_count(spark, tmp_path):
     stream = spark.readStream.schema("n bigint").option("maxFilesPerTrigger", 1).parquet(f"{folder}/in/*")
     net = [tuple(r) for r in retract_stream(stream, f"{folder}/job").collect()]
     assert net == [(50, 1)]
+
+
+def test_watermarked_window_stream_equals_grouping_without_late_rows(spark, tmp_path):
+    from changeflow.plans.feeds import orders_lenient, window_report
+    from changeflow.streaming.feeds import FEED_SCHEMA, run_to_parquet, window_report_stream
+
+    folder = str(tmp_path)
+    start = dt.datetime(2026, 11, 1, 10, 0, 0)
+    rows = []
+    for i in range(90):
+        ts = start + dt.timedelta(seconds=i)
+        # Made-up order messages arriving in event-time order.
+        value = json.dumps({"user_id": str(i % 4), "product": ["mug", "tea", None][i % 3], "amount": i % 5, "ts": ts.strftime("%Y-%m-%d %H:%M:%S")})
+        rows.append(("order_apply", 0, i, ts, None, bytearray(value.encode())))
+    feed = spark.createDataFrame(rows, LOG)
+    for i, (lo, hi) in enumerate([(0, 30), (30, 60), (60, 90)]):
+        feed.where((F.col("offset") >= lo) & (F.col("offset") < hi)).coalesce(1).write.parquet(f"{folder}/in/p{i}")
+    late = (start + dt.timedelta(hours=1)).strftime("%Y-%m-%d %H:%M:%S")
+    sentinel = [("order_apply", 0, 999, start, None, bytearray(json.dumps({"ts": late}).encode()))]
+    spark.createDataFrame(sentinel, LOG).coalesce(1).write.parquet(f"{folder}/in/p9")
+    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in/*")
+    got = {tuple(r) for r in run_to_parquet(window_report_stream(stream), f"{folder}/job").collect()}
+    want = {tuple(r) for r in window_report(orders_lenient(feed), "5 seconds").collect()}
+    assert got == want
