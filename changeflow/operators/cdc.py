@@ -39,6 +39,7 @@ ENVELOPE_SCHEMA = T.StructType(
         T.StructField("data", _TEXT_MAPS),
         T.StructField("old", _TEXT_MAPS),
         T.StructField("mysqlType", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
@@ -64,10 +65,16 @@ def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False) -> Data
     the JSON parsing evenly over the tasks.
     """
     unique = records.select(*POSITION, "timestamp", "value").dropDuplicates(POSITION)
-    parsed = F.from_json(quote_bare_numbers(F.col("value").cast("string")), ENVELOPE_SCHEMA)
+    parsed = F.from_json(
+        quote_bare_numbers(F.col("value").cast("string")),
+        ENVELOPE_SCHEMA,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+    )
     env = unique.select(*POSITION, "timestamp", parsed.alias("e"))
     flag = F.lower(F.col("e.isDdl"))
-    ok = F.col("e.isDdl").isNotNull()
+    # A value cut short still yields the fields read before the cut, so the
+    # corrupt-record column, not the fields, tells whether it was whole.
+    ok = F.col("e.isDdl").isNotNull() & F.col("e._corrupt_record").isNull()
 
     def field(col: Column) -> Column:
         return F.when(ok, col)

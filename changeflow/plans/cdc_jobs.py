@@ -234,3 +234,64 @@ def cdc_ddl_alerts(spark: SparkSession, root: str) -> DataFrame:
         F.col("offset").alias("source_offset"),
     ).write.mode("overwrite").parquet(outbox)
     return notices.select(*cdc.POSITION, "notice")
+
+
+# Reference SQL (DuckDB) over the raw log: one row per log position, the
+# JSON value when it is an object carrying isDdl, and its envelope fields.
+DECODED_LOG_SQL = """
+WITH raw AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM binlog_messages),
+txt AS (SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS t FROM raw),
+obj AS (SELECT topic, "partition", "offset", "timestamp",
+               CASE WHEN json_valid(t) THEN t END AS v FROM txt),
+env AS (SELECT topic, "partition", "offset", "timestamp",
+               CASE WHEN json_type(v) = 'OBJECT' THEN v END AS j FROM obj),
+envelopes AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         json_extract_string(j, '$.isDdl') IS NOT NULL AS ok,
+         lower(json_extract_string(j, '$.isDdl')) = 'true' AS is_ddl,
+         json_extract_string(j, '$.database') AS database, json_extract_string(j, '$.table') AS "table",
+         json_extract_string(j, '$.type') AS type, TRY_CAST(json_extract_string(j, '$.es') AS BIGINT) AS es,
+         TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) AS ts,
+         json_extract(j, '$.data') AS data, json_extract(j, '$.old') AS old
+  FROM env),
+changes AS (
+  SELECT e.topic, e."partition", e."offset", e."timestamp", e.database, e."table", upper(e.type) AS op, e.es,
+         CAST(p.pos AS INTEGER) AS pos, json_extract(e.data, '$[' || p.pos || ']') AS row
+  FROM envelopes e, LATERAL (SELECT unnest(range(CAST(json_array_length(e.data) AS BIGINT))) AS pos) p
+  WHERE e.ok AND NOT e.is_ddl AND upper(e.type) IN ('INSERT', 'UPDATE', 'DELETE')
+    AND json_type(e.data) = 'ARRAY')
+"""
+
+CDC_SPLIT_DDL_DML_SQL = DECODED_LOG_SQL + """
+SELECT topic, "partition", "offset", CASE WHEN is_ddl THEN 'ddl' ELSE 'dml' END AS kind, database, "table", type
+FROM envelopes WHERE ok
+"""
+
+ACTIVE_RULES_SQL = """
+, rules AS (
+  SELECT id AS rule_id, db_name, table_name, sync_target_table AS target,
+         list_filter(list_transform(string_split(sync_primary_key, ','), lambda x: trim(x)), lambda x: x <> '') AS key_cols,
+         CASE WHEN sync_column IS NOT NULL AND trim(sync_column) <> ''
+              THEN list_filter(list_transform(string_split(sync_column, ','), lambda x: trim(x)), lambda x: x <> '')
+         END AS columns
+  FROM sync_rules WHERE valid = 1 AND sync_data_status = 1)
+"""
+
+CDC_ROUTE_SQL = DECODED_LOG_SQL + ACTIVE_RULES_SQL + """
+SELECT c.topic, c."partition", c."offset", c.pos, r.rule_id, r.target, r.key_cols, r.columns, c.op
+FROM changes c JOIN rules r ON c.database = r.db_name AND c."table" = r.table_name
+"""
+
+CDC_GATE_BY_STATUS_SQL = DECODED_LOG_SQL + """
+SELECT c.topic, c."partition", c."offset", c.pos, f.flowId, f.hbaseTable
+FROM changes c JOIN cell_flows f ON c.database = f.databaseName AND c."table" = f.tableName AND f.status = 2
+"""
+
+CDC_TABLE_BATCHES_SQL = DECODED_LOG_SQL + ACTIVE_RULES_SQL + """
+SELECT database, "table", time_bucket(INTERVAL 5 SECOND, "timestamp"::TIMESTAMP) AS window_start,
+       time_bucket(INTERVAL 5 SECOND, "timestamp"::TIMESTAMP) + INTERVAL 5 SECOND AS window_end,
+       count(*) AS changes
+FROM (SELECT DISTINCT c.topic, c."partition", c."offset", c.pos, c.database, c."table", c."timestamp"
+      FROM changes c JOIN rules r ON c.database = r.db_name AND c."table" = r.table_name)
+GROUP BY 1, 2, 3, 4
+"""

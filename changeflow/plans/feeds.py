@@ -47,7 +47,12 @@ def feed(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    return F.json_object_keys(text).isNotNull()
+    """Whether the text is one whole JSON object.
+
+    Listing top-level keys alone accepts an object cut short after its
+    first keys, so the text must also parse completely.
+    """
+    return F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull()
 
 
 def lenient_int(text: Column) -> Column:
@@ -362,3 +367,43 @@ def day_start_ms(ms: Column, zone: str, days: int) -> Column:
 def time_day_start(spark: SparkSession, root: str, zone: str = "GMT+08:00", days: int = -1) -> DataFrame:
     env = envelopes_with_times(spark, root).where(F.col("ts").isNotNull())
     return env.select(*cdc.POSITION, "ts", day_start_ms(F.col("ts"), zone, days).alias("day_start_ms"))
+
+
+TIME_FORMAT_PARSE_SQL = """
+SELECT topic, "partition", "offset", es,
+       strftime(make_timestamp(es * 1000), '%Y-%m-%d %H:%M:%S') AS es_utc,
+       strftime(make_timestamp(es * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS es_shanghai,
+       (es // 1000) * 1000 AS back_ms
+FROM envelopes WHERE ok AND es IS NOT NULL
+"""
+
+TIME_DAY_START_SQL = """
+SELECT topic, "partition", "offset", ts,
+       ((ts + 28800000) // 86400000) * 86400000 - 28800000 - 86400000 AS day_start_ms
+FROM envelopes WHERE ok AND ts IS NOT NULL
+"""
+
+
+ORDER_ROWS_SQL = """
+WITH src AS (SELECT "partition", "offset", try(decode(value)) AS t FROM feed_messages WHERE topic = 'order_apply'),
+obj AS (SELECT "partition", "offset", CASE WHEN json_valid(t) THEN t END AS v FROM src),
+orders AS (
+  SELECT "partition", "offset",
+         TRY_CAST(trunc(TRY_CAST(json_extract_string(j, '$.user_id') AS DECIMAL(38,10))) AS INTEGER) AS user_id,
+         json_extract_string(j, '$.product') AS product,
+         TRY_CAST(trunc(TRY_CAST(json_extract_string(j, '$.amount') AS DECIMAL(38,10))) AS INTEGER) AS amount,
+         TRY_STRPTIME(json_extract_string(j, '$.ts'), '%Y-%m-%d %H:%M:%S') AS ts
+  FROM (SELECT "partition", "offset", v AS j FROM obj WHERE json_type(v) = 'OBJECT'))
+"""
+
+JSON_INGEST_LENIENT_SQL = ORDER_ROWS_SQL + "SELECT * FROM orders"
+
+STREAM_FILTER_PROJECT_SQL = ORDER_ROWS_SQL + """
+SELECT "partition", "offset", user_id, product, amount FROM orders WHERE amount > 2 AND product IS NOT NULL
+"""
+
+STREAM_UNION_ALL_SQL = ORDER_ROWS_SQL + """
+SELECT "partition", "offset", user_id, product, amount FROM orders WHERE "partition" IN (0, 1) AND amount > 2
+UNION ALL
+SELECT "partition", "offset", user_id, product, amount FROM orders WHERE "partition" IN (2, 3) AND amount < 2
+"""

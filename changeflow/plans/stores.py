@@ -485,3 +485,24 @@ WHERE r.order_id IS NULL OR s.order_id IS NULL
    OR s.created_at IS DISTINCT FROM r.created_at OR s.updated_at IS DISTINCT FROM r.updated_at
    OR s.remark IS DISTINCT FROM r.remark
 """
+
+
+WIDE_ROW_KEY_SQL = """
+SELECT topic, "partition", "offset", pos,
+       coalesce(json_extract_string(row, '$.order_id'), '') || '|' || coalesce(json_extract_string(row, '$.line_no'), '') AS row_key
+FROM changes WHERE database = 'trade' AND "table" = 'order_item'
+"""
+
+KEYED_DELETE_SQL = """
+SELECT * FROM order_info WHERE order_id NOT IN (
+  SELECT CAST(k AS BIGINT) FROM (SELECT json_extract_string(row, '$.order_id') AS k FROM changes
+                                 WHERE database = 'trade' AND "table" = 'order_info' AND op = 'DELETE')
+  WHERE regexp_full_match(k, '[+-]?[0-9]+') AND TRY_CAST(k AS BIGINT) IS NOT NULL)
+"""
+
+JOIN_SEMI_SQL = """
+SELECT * FROM order_info WHERE order_id IN (
+  SELECT TRY_CAST(k AS BIGINT) FROM (SELECT json_extract_string(row, '$.order_id') AS k FROM changes
+                                     WHERE database = 'trade' AND "table" = 'order_info')
+  WHERE regexp_full_match(k, '[+-]?[0-9]+'))
+"""

@@ -19,11 +19,12 @@ def test_numbers_keep_their_text_and_bad_records_are_flagged(spark):
         '{"id":6,"isDdl":false,"data":[{"a":"1"',
         '{"id":7,"type":"INSERT"}',
         "not json",
+        '{"id":8,"isDdl":false,"type":"INSERT","data":[{"a":"1"}],"mysqlType":{"a":"int',
     ]
     env = {r["offset"]: r for r in cdc.decode_envelopes(records(spark, values)).collect()}
     assert env[0]["ok"] and env[0]["id"] == 5 and env[0]["is_ddl"] is False
     assert env[0]["data"] == [{"a": "12.50", "b": "x:1,", "c": None, "d": "1e3"}]
-    assert [env[i]["ok"] for i in (1, 2, 3)] == [False, False, False]
+    assert [env[i]["ok"] for i in (1, 2, 3, 4)] == [False, False, False, False]
 
 
 def test_redelivered_copies_collapse(spark):
