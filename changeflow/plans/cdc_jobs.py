@@ -295,3 +295,46 @@ FROM (SELECT DISTINCT c.topic, c."partition", c."offset", c.pos, c.database, c."
       FROM changes c JOIN rules r ON c.database = r.db_name AND c."table" = r.table_name)
 GROUP BY 1, 2, 3, 4
 """
+
+
+def _int_sql(col: str, dtype: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+') THEN TRY_CAST({col} AS {dtype}) END"
+
+
+def _decimal_sql(col: str, scale: int, dtype: str) -> str:
+    frac = f"length(regexp_extract({col}, '\\.([0-9]*)', 1))"
+    exp = f"coalesce(TRY_CAST(nullif(regexp_extract({col}, '[eE]([+-]?[0-9]+)$', 1), '') AS INTEGER), 0)"
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"AND {frac} - {exp} <= {scale} THEN TRY_CAST({col} AS {dtype}) END"
+    )
+
+
+def _timestamp_sql(col: str) -> str:
+    cut = f"substr({col}, 1, 19)"
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL ELSE coalesce(CASE WHEN regexp_full_match({cut}, "
+        f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN TRY_STRPTIME({cut}, '%Y-%m-%d %H:%M:%S') END, TIMESTAMP '2099-11-11 11:11:11') END"
+    )
+
+
+def _text(name: str) -> str:
+    return f"nullif(json_extract_string(row, '$.{name}'), '')"
+
+
+# Reference SQL (DuckDB) for typing trade.order_info changes.
+CDC_COERCE_TYPES_SQL = DECODED_LOG_SQL + f"""
+SELECT topic, "partition", "offset", pos, op,
+       {_int_sql(_text("order_id"), "BIGINT")} AS order_id,
+       {_int_sql(_text("user_id"), "BIGINT")} AS user_id,
+       {_text("order_no")} AS order_no,
+       {_decimal_sql(_text("amount"), 2, "DECIMAL(12,2)")} AS amount,
+       {_int_sql(_text("status"), "TINYINT")} AS status,
+       {_text("pay_channel")} AS pay_channel,
+       CASE lower({_text("is_paid")}) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_paid,
+       {_timestamp_sql(_text("created_at"))} AS created_at,
+       {_timestamp_sql(_text("updated_at"))} AS updated_at,
+       {_text("remark")} AS remark
+FROM changes WHERE database = 'trade' AND "table" = 'order_info'
+"""
