@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.casting import typed_value
+from changeflow.session import shared_dir
 
 POSITION = ["topic", "partition", "offset"]
 ROW_OPS = ("INSERT", "UPDATE", "DELETE")
@@ -337,39 +338,45 @@ def after_last_delete(
 
     ``rows`` carries the key columns, ``op`` and an orderable ``seq``.  One
     aggregation per key (combined map-side) finds the last delete and the
-    key's row count; a join on the key then drops the rows at or before it.
+    key's row count; it is checkpointed, as it is read more than once.  A
+    join on the key then drops the rows at or before the last delete.
+
     Keys with at least ``hot_key_rows`` rows are spread over up to
-    ``salt_buckets`` join partitions, and their delete marks are copied to
-    each; the hot-key list has at most rows / ``hot_key_rows`` entries, which
-    bounds its broadcast.
+    ``salt_buckets`` join partitions, with their delete marks copied to each.
+    Their list has at most rows / ``hot_key_rows`` entries, which bounds
+    what is collected and broadcast; without hot keys the join is a plain
+    one and the next aggregation on the key reuses its partitioning.
     """
     keys = list(keys)
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("last_delete"),
-    )
-    hot = F.broadcast(
-        stats.where(F.col("n") >= hot_key_rows).select(
-            *keys,
-            F.least(F.lit(salt_buckets), F.ceil(F.col("n") / hot_key_rows).cast("int")).alias("buckets"),
+    shared_dir(rows.sparkSession)
+    stats = (
+        rows.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("last_delete"),
         )
+        .checkpoint(eager=True)
+    )
+    deletes = stats.where(F.col("last_delete").isNotNull()).select(*keys, "last_delete")
+    hot_rows = stats.where(F.col("n") >= hot_key_rows).select(
+        *keys, F.least(F.lit(salt_buckets), F.ceil(F.col("n") / hot_key_rows).cast("int")).alias("buckets")
     )
+    if hot_rows.limit(1).count() == 0:
+        kept = rows.join(deletes, keys, "left")
+        return kept.where(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))).drop("last_delete")
+    hot = F.broadcast(hot_rows)
     salted = rows.join(hot, keys, "left").withColumn(
         "salt",
         F.when(F.col("buckets").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64("seq"), F.col("buckets")).cast("int")
         ),
     )
-    deletes = (
-        stats.where(F.col("last_delete").isNotNull())
-        .join(hot, keys, "left")
-        .select(
-            *keys,
-            "last_delete",
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt"),
-        )
+    spread_deletes = deletes.join(hot, keys, "left").select(
+        *keys,
+        "last_delete",
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt"),
     )
-    kept = salted.join(deletes, [*keys, "salt"], "left").where(
+    kept = salted.join(spread_deletes, [*keys, "salt"], "left").where(
         F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))
     )
     return kept.drop("buckets", "salt", "last_delete")
