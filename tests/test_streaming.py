@@ -92,3 +92,23 @@ def test_watermarked_window_stream_equals_grouping_without_late_rows(spark, tmp_
     got = {tuple(r) for r in run_to_parquet(window_report_stream(stream), f"{folder}/job").collect()}
     want = {tuple(r) for r in window_report(orders_lenient(feed), "5 seconds").collect()}
     assert got == want
+
+
+def test_replication_from_a_start_time_equals_replay_then_apply(spark, tmp_path):
+    from changeflow.plans.feeds import replay_from
+
+    rows = made_up_log(80, seed=4)
+    stamped = [(t, p, o, dt.datetime(2026, 11, 1) + dt.timedelta(minutes=o - (3 if o % 7 == 0 else 0)), k, v) for t, p, o, _, k, v in rows]
+    log = spark.createDataFrame(stamped, LOG)
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    start = dt.datetime(2026, 11, 1, 0, 30)
+    folder = str(tmp_path)
+    for i, (lo, hi) in enumerate([(0, 25), (25, 50), (50, 80)]):
+        log.where((F.col("offset") >= lo) & (F.col("offset") < hi)).coalesce(1).write.parquet(f"{folder}/in/p{i}")
+    schema = {"ods_account_wallet": WALLET_SCHEMA}
+    work = TypedReplication(spark, f"{folder}/job", lambda: rules, schema, start=start)
+    run_available(log_stream(spark, f"{folder}/in/*", "*.parquet", 1), work, f"{folder}/ckpt")
+    streamed = {tuple(r) for r in work.targets()["ods_account_wallet"].collect()}
+    replayed = replay_from(log, start)
+    changes = cdc.route(cdc.explode_rows(cdc.decode_envelopes(replayed)), rules)
+    assert streamed == {tuple(r) for r in apply_typed(changes, WALLET_SCHEMA, ["wallet_id"]).collect()}
