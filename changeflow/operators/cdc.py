@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.casting import typed_value
-from changeflow.session import shared_dir
 
 POSITION = ["topic", "partition", "offset"]
 ROW_OPS = ("INSERT", "UPDATE", "DELETE")
@@ -336,35 +335,33 @@ def after_last_delete(
 ) -> DataFrame:
     """Rows that come after the last DELETE of their key, in ``seq`` order.
 
-    ``rows`` carries the key columns, ``op`` and an orderable ``seq``.  One
-    aggregation per key (combined map-side) finds the last delete and the
-    key's row count; it is checkpointed, as it is read more than once.  A
-    join on the key then drops the rows at or before the last delete.
-
-    Keys with at least ``hot_key_rows`` rows are spread over up to
-    ``salt_buckets`` join partitions, with their delete marks copied to each.
-    Their list has at most rows / ``hot_key_rows`` entries, which bounds
-    what is collected and broadcast; without hot keys the join is a plain
-    one and the next aggregation on the key reuses its partitioning.
+    ``rows`` carries the key columns, ``op`` and an orderable ``seq``; it is
+    read more than once, so callers pass persisted rows.  One aggregation per
+    key (combined map-side) finds the last delete, and a join on the key
+    drops the rows at or before it.
+
+    Keys with at least ``hot_key_rows`` rows are found first by a count per
+    key.  Their list has at most rows / ``hot_key_rows`` entries, which
+    bounds what is collected and broadcast back.  Hot keys are spread over
+    up to ``salt_buckets`` join partitions, with their delete marks copied
+    to each.  Without hot keys the join is a plain one, and the next
+    aggregation on the key reuses its partitioning.
     """
     keys = list(keys)
-    shared_dir(rows.sparkSession)
-    stats = (
-        rows.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("last_delete"),
-        )
-        .checkpoint(eager=True)
+    spark = rows.sparkSession
+    deletes = (
+        rows.where(F.col("op") == "DELETE").groupBy(*keys).agg(F.max("seq").alias("last_delete"))
     )
-    deletes = stats.where(F.col("last_delete").isNotNull()).select(*keys, "last_delete")
-    hot_rows = stats.where(F.col("n") >= hot_key_rows).select(
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    hot_list = counts.where(F.col("n") >= hot_key_rows).select(
         *keys, F.least(F.lit(salt_buckets), F.ceil(F.col("n") / hot_key_rows).cast("int")).alias("buckets")
-    )
-    if hot_rows.limit(1).count() == 0:
+    ).collect()
+    if not hot_list:
         kept = rows.join(deletes, keys, "left")
         return kept.where(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))).drop("last_delete")
-    hot = F.broadcast(hot_rows)
+    key_fields = [f for f in rows.schema.fields if f.name in keys]
+    hot_schema = T.StructType([*key_fields, T.StructField("buckets", T.IntegerType())])
+    hot = F.broadcast(spark.createDataFrame(hot_list, hot_schema))
     salted = rows.join(hot, keys, "left").withColumn(
         "salt",
         F.when(F.col("buckets").isNull(), F.lit(0)).otherwise(

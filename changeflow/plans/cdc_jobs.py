@@ -131,12 +131,35 @@ def apply_typed(
     columns=None,
     hot_key_rows: int = 1_000_000,
 ) -> DataFrame:
+    """Final rows of a keyed table after typing and applying ``changes``."""
     typed = typed_changes(changes, schema, keys, columns)
     names = [f.name for f in schema.fields]
     merged = cdc.apply_changes(typed, keys, names, state=state, hot_key_rows=hot_key_rows)
     return merged.select(*names)
 
 
+def write_applied(
+    changes: DataFrame,
+    schema: T.StructType,
+    keys: list[str],
+    write,
+    state: DataFrame | None = None,
+    hot_key_rows: int = 1_000_000,
+):
+    """Type ``changes``, apply them onto ``state`` and hand the rows to ``write``.
+
+    The typed changes are read several times by the merge, so they are kept
+    in memory for the write and released after it.
+    """
+    typed = typed_changes(changes, schema, keys).persist()
+    try:
+        names = [f.name for f in schema.fields]
+        merged = cdc.apply_changes(typed, keys, names, state=state, hot_key_rows=hot_key_rows)
+        return write(merged.select(*names))
+    finally:
+        typed.unpersist()
+
+
 def wallet_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes routed to the wallet target by its rule, one per log position."""
     routed = cdc.route(cdc.explode_rows(decoded(spark, root)), read_table(spark, root, "sync_rules"))
@@ -145,11 +168,10 @@ def wallet_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def cdc_apply_typed(spark: SparkSession, root: str) -> DataFrame:
     """Final rows of ods_account_wallet after applying account.wallet's changes."""
-    changes = wallet_changes(spark, root).persist()
-    result = apply_typed(changes, WALLET_SCHEMA, ["wallet_id"])
     target = run_dir(spark, "ods_account_wallet")
-    result.write.mode("overwrite").parquet(target)
-    changes.unpersist()
+    write_applied(
+        wallet_changes(spark, root), WALLET_SCHEMA, ["wallet_id"], lambda rows: rows.write.mode("overwrite").parquet(target)
+    )
     return spark.read.parquet(target)
 
 

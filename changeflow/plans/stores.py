@@ -407,7 +407,7 @@ def load_catchup_verify(spark: SparkSession, root: str) -> DataFrame:
     """
     import datetime as dt
 
-    from changeflow.plans.cdc_jobs import apply_typed
+    from changeflow.plans.cdc_jobs import write_applied
     from changeflow.plans.feeds import replay_from
 
     catalog = read_table(spark, root, "catalog_columns")
@@ -420,7 +420,9 @@ def load_catchup_verify(spark: SparkSession, root: str) -> DataFrame:
     log = replay_from(read_table(spark, root, "binlog_messages"), start)
     changes = cdc.route(cdc.explode_rows(cdc.decode_envelopes(log)), read_table(spark, root, "sync_rules"))
     changes = changes.where(F.col("target") == "ods_trade_order_info")
-    caught_up = write_and_read(spark, apply_typed(changes, source.schema, ["order_id"], state=snapshot), "caught_up")
+    path = run_dir(spark, "caught_up")
+    write_applied(changes, source.schema, ["order_id"], lambda rows: rows.write.parquet(path), state=snapshot)
+    caught_up = spark.read.parquet(path)
     verdict = reconcile(caught_up, read_table(spark, root, "order_info_replica"), "order_id")
     counts = verdict.select(
         F.lit("trade").alias("database"),
