@@ -508,3 +508,30 @@ SELECT * FROM order_info WHERE order_id IN (
                                      WHERE database = 'trade' AND "table" = 'order_info')
   WHERE regexp_full_match(k, '[+-]?[0-9]+'))
 """
+
+
+def key_gaps(table: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Keys missing between a table's smallest and greatest key.
+
+    The range is generated in parallel by ``spark.range`` from the table's
+    own bounds and anti-joined with the keys present, so it grows with the
+    key span rather than passing through one task.
+    """
+    spark = table.sparkSession
+    bounds = table.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], f"{key} bigint")
+    ids = spark.range(bounds["lo"], bounds["hi"] + 1, numPartitions=partitions).withColumnRenamed("id", key)
+    return ids.join(table.select(key), key, "left_anti")
+
+
+def order_id_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids missing from order_info between its smallest and greatest id."""
+    return key_gaps(orders_of(spark, root), "order_id")
+
+
+ORDER_ID_GAPS_SQL = """
+SELECT r.range AS order_id
+FROM range((SELECT min(order_id) FROM order_info), (SELECT max(order_id) FROM order_info) + 1) r
+WHERE r.range NOT IN (SELECT order_id FROM order_info)
+"""
