@@ -7,6 +7,8 @@ relations that cover every table at once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -238,8 +240,15 @@ def snapshot_load_table(source: DataFrame, keys: list[str], buckets: int, table:
     return spark.table(table)
 
 
+def snapshot_table_name(base: str, root: str) -> str:
+    """Catalog name of a snapshot target, distinct for each source folder."""
+    return f"{base}_{hashlib.sha1(root.encode()).hexdigest()[:10]}"
+
+
 def snapshot_load(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot_load_table(orders_of(spark, root), ["order_id"], 8, "ods_trade_order_info_snapshot")
+    """order_info copied into a bucketed keyed table, once per source folder."""
+    name = snapshot_table_name("ods_trade_order_info_snapshot", root)
+    return snapshot_load_table(orders_of(spark, root), ["order_id"], 8, name)
 
 
 def reconcile(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
@@ -415,7 +424,8 @@ def load_catchup_verify(spark: SparkSession, root: str) -> DataFrame:
         drift(catalog).select("database", "table", F.col("status").alias("drift")), ["database", "table"], "left"
     )
     source = orders_of(spark, root)
-    snapshot = snapshot_load_table(source, ["order_id"], 8, "ods_trade_order_info_catchup").select(*ORDER_COLUMNS)
+    name = snapshot_table_name("ods_trade_order_info_catchup", root)
+    snapshot = snapshot_load_table(source, ["order_id"], 8, name).select(*ORDER_COLUMNS)
     start = dt.datetime.fromisoformat(SNAPSHOT_TIME).replace(tzinfo=dt.timezone.utc)
     log = replay_from(read_table(spark, root, "binlog_messages"), start)
     changes = cdc.route(cdc.explode_rows(cdc.decode_envelopes(log)), read_table(spark, root, "sync_rules"))
@@ -535,3 +545,6 @@ SELECT r.range AS order_id
 FROM range((SELECT min(order_id) FROM order_info), (SELECT max(order_id) FROM order_info) + 1) r
 WHERE r.range NOT IN (SELECT order_id FROM order_info)
 """
+
+
+SNAPSHOT_LOAD_SQL = "SELECT * FROM order_info"

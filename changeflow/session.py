@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job relies on.  Timestamps in the data are UTC
 # instants; JSON maps may repeat a key after lower-casing, and the later entry
-# wins; adaptive execution re-plans joins and splits skewed partitions.
+# wins; ANSI mode makes overflow and strict casts fail instead of wrapping;
+# adaptive execution re-plans joins and splits skewed partitions.
 JOB_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
