@@ -274,11 +274,13 @@ envelopes AS (
          json_extract_string(j, '$.database') AS database, json_extract_string(j, '$.table') AS "table",
          json_extract_string(j, '$.type') AS type, TRY_CAST(json_extract_string(j, '$.es') AS BIGINT) AS es,
          TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) AS ts,
-         json_extract(j, '$.data') AS data, json_extract(j, '$.old') AS old
+         json_extract(j, '$.data') AS data, json_extract(j, '$.old') AS old,
+         TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) AS id, json_extract_string(j, '$.sql') AS sql
   FROM env),
 changes AS (
   SELECT e.topic, e."partition", e."offset", e."timestamp", e.database, e."table", upper(e.type) AS op, e.es,
-         CAST(p.pos AS INTEGER) AS pos, json_extract(e.data, '$[' || p.pos || ']') AS row
+         CAST(p.pos AS INTEGER) AS pos, json_extract(e.data, '$[' || p.pos || ']') AS row,
+         CASE WHEN json_type(e.old) = 'ARRAY' THEN json_extract(e.old, '$[' || p.pos || ']') END AS old_row
   FROM envelopes e, LATERAL (SELECT unnest(range(CAST(json_array_length(e.data) AS BIGINT))) AS pos) p
   WHERE e.ok AND NOT e.is_ddl AND upper(e.type) IN ('INSERT', 'UPDATE', 'DELETE')
     AND json_type(e.data) = 'ARRAY')
@@ -360,3 +362,12 @@ SELECT topic, "partition", "offset", pos, op,
        {_text("remark")} AS remark
 FROM changes WHERE database = 'trade' AND "table" = 'order_info'
 """
+
+
+CDC_DDL_AUDIT_SQL = DECODED_LOG_SQL + """
+SELECT binlog_id, table_name, db_name, type, sql, es, ts FROM (
+  SELECT id AS binlog_id, "table" AS table_name, database AS db_name, type, sql, es, ts,
+         row_number() OVER (PARTITION BY database, "table", id, es, sql ORDER BY "partition", "offset") AS k
+  FROM envelopes WHERE ok AND is_ddl)
+WHERE k = 1
+"""

@@ -246,3 +246,55 @@ def changelog_window_count(spark: SparkSession, root: str, size: str = "30 secon
         F.sum("sign").cast("bigint").alias("live")
     )
     return per.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "live")
+
+
+def _wallet_value(image: str, name: str, dtype: str, rule: str) -> str:
+    text = f"nullif({image}, '')"
+    return f"CASE WHEN {rule.format(v=text)} THEN TRY_CAST({text} AS {dtype}) END"
+
+
+_INT_RULE = "regexp_full_match({v}, '[+-]?[0-9]+')"
+_DEC_RULE = (
+    "regexp_full_match({v}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') AND "
+    "length(regexp_extract({v}, '\\.([0-9]*)', 1)) - "
+    "coalesce(TRY_CAST(nullif(regexp_extract({v}, '[eE]([+-]?[0-9]+)$', 1), '') AS INTEGER), 0) <= 2"
+)
+
+
+def _image(side: str, name: str) -> str:
+    if side == "new":
+        return f"json_extract_string(row, '$.{name}')"
+    return (
+        f"CASE WHEN old_row IS NOT NULL AND json_exists(old_row, '$.{name}') "
+        f"THEN json_extract_string(old_row, '$.{name}') ELSE json_extract_string(row, '$.{name}') END"
+    )
+
+
+def _signed(sign: int, side: str) -> str:
+    wid = _wallet_value(_image(side, "wallet_id"), "wallet_id", "BIGINT", _INT_RULE)
+    bal = _wallet_value(_image(side, "balance"), "balance", "DECIMAL(16,2)", _DEC_RULE)
+    return f'SELECT "partition", "offset", pos, {sign} AS sign, {wid} AS wallet_id, {bal} AS balance, es FROM w'
+
+
+# Reference SQL (DuckDB) for the wallet log as signed rows, on top of the
+# decoded-log CTE in ``changeflow.plans.cdc_jobs``.
+SIGNED_WALLET_SQL = f"""
+, w AS (SELECT * FROM changes WHERE database = 'account' AND "table" = 'wallet'),
+signed AS (
+  {_signed(1, "new")} WHERE op IN ('INSERT', 'UPDATE')
+  UNION ALL
+  {_signed(-1, "new")} WHERE op = 'DELETE'
+  UNION ALL
+  {_signed(-1, "old")} WHERE op = 'UPDATE')
+"""
+
+CHANGELOG_TO_RETRACTIONS_SQL = SIGNED_WALLET_SQL + """
+SELECT "partition", "offset", pos, sign, wallet_id, balance FROM signed
+"""
+
+CHANGELOG_WINDOW_COUNT_SQL = SIGNED_WALLET_SQL + """
+SELECT time_bucket(INTERVAL 30 SECOND, make_timestamp(es * 1000)) AS window_start,
+       time_bucket(INTERVAL 30 SECOND, make_timestamp(es * 1000)) + INTERVAL 30 SECOND AS window_end,
+       CAST(sum(sign) AS BIGINT) AS live
+FROM signed WHERE es IS NOT NULL GROUP BY 1, 2
+"""
