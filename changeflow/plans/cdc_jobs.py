@@ -373,55 +373,91 @@ WHERE k = 1
 """
 
 
-def _wallet_typed(image: str) -> str:
-    """Typed wallet columns read from a JSON image (DuckDB), as the log rules define."""
-    return f"""
-      {_int_sql(f"nullif(json_extract_string({image}, '$.wallet_id'), '')", "BIGINT")} AS wallet_id,
-      {_int_sql(f"nullif(json_extract_string({image}, '$.user_id'), '')", "BIGINT")} AS user_id,
-      {_decimal_sql(f"nullif(json_extract_string({image}, '$.balance'), '')", 2, "DECIMAL(16,2)")} AS balance,
-      {_int_sql(f"nullif(json_extract_string({image}, '$.frozen'), '')", "TINYINT")} AS frozen,
-      nullif(json_extract_string({image}, '$.currency'), '') AS currency,
-      {_timestamp_sql(f"nullif(json_extract_string({image}, '$.updated_at'), '')")} AS updated_at"""
-
-
-# Reference SQL (DuckDB) for the wallet table: changes ranked per key in log
-# order; rows after the last delete; the first remaining change creates the
-# row, later inserts are ignored, each column takes its last value set.
-CDC_APPLY_TYPED_SQL = DECODED_LOG_SQL + ACTIVE_RULES_SQL + f"""
+def _typed_sql(image: str, name: str, kind: str) -> str:
+    text = f"nullif(json_extract_string({image}, '$.{name}'), '')"
+    if kind.startswith("decimal"):
+        scale = int(kind.split(",")[1].rstrip(")"))
+        return _decimal_sql(text, scale, kind.upper())
+    if kind in ("bigint", "int", "tinyint", "smallint"):
+        return _int_sql(text, kind.upper())
+    if kind == "boolean":
+        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if kind == "timestamp":
+        return _timestamp_sql(text)
+    return text
+
+
+def applied_table_sql(target: str, key: str, columns: list[tuple[str, str]], snapshot: str | None = None) -> str:
+    """Reference SQL (DuckDB) for a keyed target after its routed changes.
+
+    Changes are ranked per key in log order, after the snapshot's rows when
+    there is one; rows after the key's last delete remain; the first of
+    them creates the row, later inserts are ignored, and each column takes
+    its last value set.
+    """
+    names = [n for n, _ in columns]
+    others = [n for n in names if n != key]
+    typed_new = ", ".join(f"{_typed_sql('row', n, k)} AS {n}" for n, k in columns)
+    typed_key = _typed_sql("old_row", key, dict(columns)[key])
+    nulls = ", ".join(f"NULL AS {n}" for n in others)
+    seed = (
+        f"UNION ALL SELECT -1, -1, 0, 0, 'INSERT', {', '.join(names)} FROM {snapshot}" if snapshot else ""
+    )
+    firsts = ", ".join(f"first({n} ORDER BY r) AS f_{n}" for n in others)
+    lasts = ", ".join(
+        f"arg_max({n}, r) FILTER (WHERE op = 'UPDATE' AND {n} IS NOT NULL) AS u_{n}" for n in others
+    )
+    outs = ", ".join(f"coalesce(u_{n}, CASE WHEN first_op = 'INSERT' THEN f_{n} END) AS {n}" for n in others)
+    return DECODED_LOG_SQL + ACTIVE_RULES_SQL + f"""
 , w AS (SELECT c.* FROM changes c JOIN rules r ON c.database = r.db_name AND c."table" = r.table_name
-        WHERE r.target = 'ods_account_wallet'),
-moved AS (SELECT * FROM w WHERE op = 'UPDATE' AND old_row IS NOT NULL AND json_exists(old_row, '$.wallet_id')),
+        WHERE r.target = '{target}'),
 steps AS (
-  SELECT "partition", "offset", 1 AS phase, pos, op, {_wallet_typed("row")} FROM w
+  SELECT "partition", "offset", 1 AS phase, pos, op, {typed_new} FROM w
   UNION ALL
-  SELECT "partition", "offset", 0 AS phase, pos, 'DELETE' AS op,
-         {_int_sql("nullif(json_extract_string(old_row, '$.wallet_id'), '')", "BIGINT")} AS wallet_id,
-         NULL, NULL, NULL, NULL, NULL
-  FROM moved),
+  SELECT "partition", "offset", 0 AS phase, pos, 'DELETE' AS op, {typed_key} AS {key}, {nulls}
+  FROM w WHERE op = 'UPDATE' AND old_row IS NOT NULL AND json_exists(old_row, '$.{key}')
+  {seed}),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY wallet_id ORDER BY "partition", "offset", phase, pos) AS r
-  FROM steps WHERE wallet_id IS NOT NULL),
-last_delete AS (SELECT wallet_id, max(r) AS d FROM ranked WHERE op = 'DELETE' GROUP BY wallet_id),
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY "partition", "offset", phase, pos) AS r
+  FROM steps WHERE {key} IS NOT NULL),
+last_delete AS (SELECT {key}, max(r) AS d FROM ranked WHERE op = 'DELETE' GROUP BY {key}),
 remaining AS (
-  SELECT k.* FROM ranked k LEFT JOIN last_delete l ON k.wallet_id = l.wallet_id
-  WHERE l.d IS NULL OR k.r > l.d),
-folded AS (
-  SELECT wallet_id,
-         first(op ORDER BY r) AS first_op,
-         first(user_id ORDER BY r) AS f_user_id, first(balance ORDER BY r) AS f_balance,
-         first(frozen ORDER BY r) AS f_frozen, first(currency ORDER BY r) AS f_currency,
-         first(updated_at ORDER BY r) AS f_updated_at,
-         arg_max(user_id, r) FILTER (WHERE op = 'UPDATE' AND user_id IS NOT NULL) AS u_user_id,
-         arg_max(balance, r) FILTER (WHERE op = 'UPDATE' AND balance IS NOT NULL) AS u_balance,
-         arg_max(frozen, r) FILTER (WHERE op = 'UPDATE' AND frozen IS NOT NULL) AS u_frozen,
-         arg_max(currency, r) FILTER (WHERE op = 'UPDATE' AND currency IS NOT NULL) AS u_currency,
-         arg_max(updated_at, r) FILTER (WHERE op = 'UPDATE' AND updated_at IS NOT NULL) AS u_updated_at
-  FROM remaining GROUP BY wallet_id)
-SELECT wallet_id,
-       coalesce(u_user_id, CASE WHEN first_op = 'INSERT' THEN f_user_id END) AS user_id,
-       coalesce(u_balance, CASE WHEN first_op = 'INSERT' THEN f_balance END) AS balance,
-       coalesce(u_frozen, CASE WHEN first_op = 'INSERT' THEN f_frozen END) AS frozen,
-       coalesce(u_currency, CASE WHEN first_op = 'INSERT' THEN f_currency END) AS currency,
-       coalesce(u_updated_at, CASE WHEN first_op = 'INSERT' THEN f_updated_at END) AS updated_at
-FROM folded
+  SELECT k.* FROM ranked k LEFT JOIN last_delete l ON k.{key} = l.{key} WHERE l.d IS NULL OR k.r > l.d),
+folded AS (SELECT {key}, first(op ORDER BY r) AS first_op, {firsts}, {lasts} FROM remaining GROUP BY {key})
+SELECT {key}, {outs} FROM folded
 """
+
+
+# Reference SQL (DuckDB) for the wallet table replicated from an empty target.
+CDC_APPLY_TYPED_SQL = applied_table_sql(
+    "ods_account_wallet",
+    "wallet_id",
+    [
+        ("wallet_id", "bigint"),
+        ("user_id", "bigint"),
+        ("balance", "decimal(16,2)"),
+        ("frozen", "tinyint"),
+        ("currency", "string"),
+        ("updated_at", "timestamp"),
+    ],
+)
+
+# Reference SQL (DuckDB) for ods_trade_order_info: the order_info snapshot,
+# then every routed change of trade.order_info.
+BINLOG_TO_TYPED_TABLES_SQL = applied_table_sql(
+    "ods_trade_order_info",
+    "order_id",
+    [
+        ("order_id", "bigint"),
+        ("user_id", "bigint"),
+        ("order_no", "string"),
+        ("amount", "decimal(12,2)"),
+        ("status", "tinyint"),
+        ("pay_channel", "string"),
+        ("is_paid", "boolean"),
+        ("created_at", "timestamp"),
+        ("updated_at", "timestamp"),
+        ("remark", "string"),
+    ],
+    snapshot="order_info",
+)
