@@ -548,3 +548,46 @@ WHERE r.range NOT IN (SELECT order_id FROM order_info)
 
 
 SNAPSHOT_LOAD_SQL = "SELECT * FROM order_info"
+
+
+NEWEST_MEMBER_CELLS_SQL = """
+WITH cur AS (
+  SELECT table_name, row_key, family, qualifier, arg_max(value, version) AS value
+  FROM wide_cells WHERE table_name = 'ns:member_info' GROUP BY ALL)
+"""
+
+WIDE_GET_SQL = """
+, keys AS (SELECT DISTINCT json_extract_string(row, '$.member_id') AS row_key FROM changes
+           WHERE database = 'member' AND "table" = 'member_info')
+SELECT row_key, family, qualifier, value FROM (
+  SELECT row_key, family, qualifier, arg_max(value, version) AS value
+  FROM wide_cells WHERE table_name = 'ns:member_info' AND row_key IN (SELECT row_key FROM keys) GROUP BY ALL)
+"""
+
+WIDE_DELETE_ROWS_SQL = """
+, keys AS (SELECT DISTINCT json_extract_string(row, '$.member_id') AS row_key FROM changes
+           WHERE database = 'member' AND "table" = 'member_info' AND op = 'DELETE')
+SELECT * FROM wide_cells
+WHERE table_name IS DISTINCT FROM 'ns:member_info'
+   OR row_key NOT IN (SELECT row_key FROM keys WHERE row_key IS NOT NULL)
+"""
+
+WIDE_SCAN_RANGE_SQL = """
+WITH keys AS (SELECT DISTINCT row_key FROM wide_cells
+              WHERE table_name = 'ns:order_item' AND row_key >= '1000000300000' AND row_key < '1000000600000'
+              ORDER BY row_key LIMIT 1000)
+SELECT row_key, family, qualifier, arg_max(value, version) AS value
+FROM wide_cells WHERE table_name = 'ns:order_item' AND row_key IN (SELECT row_key FROM keys) GROUP BY ALL
+"""
+
+WIDE_SCAN_PREFIX_SQL = NEWEST_MEMBER_CELLS_SQL + """
+, keys AS (SELECT DISTINCT row_key FROM cur WHERE starts_with(row_key, '200000000001') ORDER BY row_key LIMIT 5)
+SELECT row_key, family, qualifier, value FROM cur WHERE row_key IN (SELECT row_key FROM keys)
+"""
+
+WIDE_FILTER_VALUE_SQL = NEWEST_MEMBER_CELLS_SQL + """
+, failing AS (SELECT row_key FROM cur WHERE family = 'info' AND qualifier = 'PROVINCE' AND NOT (value > 'Hubei'::BLOB))
+SELECT row_key, family, qualifier, value FROM cur WHERE row_key NOT IN (SELECT row_key FROM failing)
+"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM binlog_messages"
