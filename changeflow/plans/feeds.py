@@ -385,15 +385,17 @@ FROM envelopes WHERE ok AND ts IS NOT NULL
 
 
 ORDER_ROWS_SQL = """
-WITH src AS (SELECT "partition", "offset", try(decode(value)) AS t FROM feed_messages WHERE topic = 'order_apply'),
-obj AS (SELECT "partition", "offset", CASE WHEN json_valid(t) THEN t END AS v FROM src),
-orders AS (
-  SELECT "partition", "offset",
+WITH src AS (SELECT "partition", "offset", "timestamp", try(decode(value)) AS t FROM feed_messages
+             WHERE topic = 'order_apply'),
+obj AS (SELECT "partition", "offset", "timestamp", CASE WHEN json_valid(t) THEN t END AS v FROM src),
+orders_all AS (
+  SELECT "partition", "offset", "timestamp",
          TRY_CAST(trunc(TRY_CAST(json_extract_string(j, '$.user_id') AS DECIMAL(38,10))) AS INTEGER) AS user_id,
          json_extract_string(j, '$.product') AS product,
          TRY_CAST(trunc(TRY_CAST(json_extract_string(j, '$.amount') AS DECIMAL(38,10))) AS INTEGER) AS amount,
          TRY_STRPTIME(json_extract_string(j, '$.ts'), '%Y-%m-%d %H:%M:%S') AS ts
-  FROM (SELECT "partition", "offset", v AS j FROM obj WHERE json_type(v) = 'OBJECT'))
+  FROM (SELECT "partition", "offset", "timestamp", v AS j FROM obj WHERE json_type(v) = 'OBJECT')),
+orders AS (SELECT "partition", "offset", user_id, product, amount, ts FROM orders_all)
 """
 
 JSON_INGEST_LENIENT_SQL = ORDER_ROWS_SQL + "SELECT * FROM orders"
@@ -407,3 +409,49 @@ SELECT "partition", "offset", user_id, product, amount FROM orders WHERE "partit
 UNION ALL
 SELECT "partition", "offset", user_id, product, amount FROM orders WHERE "partition" IN (2, 3) AND amount < 2
 """
+
+
+def _late_sql(source: str, delay_s: int, size_s: int) -> str:
+    """Rows of ``source`` not late under the per-record watermark, with their window start."""
+    return f"""
+, marked AS (
+  SELECT *, max(ts) OVER (ORDER BY "timestamp", "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL {delay_s} SECOND AS mark,
+         time_bucket(INTERVAL {size_s} SECOND, ts) AS ws
+  FROM {source}),
+kept AS (SELECT * FROM marked WHERE mark IS NULL OR ws + INTERVAL {size_s} SECOND > mark)
+"""
+
+
+_REPORT_SQL = """
+SELECT strftime(ws, '%Y-%m-%d %H:%M:%S') || '.000' AS window_start, count(*) AS order_num,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_amount, count(DISTINCT product) AS unique_products
+FROM kept {where} GROUP BY ws
+"""
+
+ORDER_WINDOW_REPORT_SQL = (
+    ORDER_ROWS_SQL
+    + ", timed AS (SELECT * FROM orders_all WHERE ts IS NOT NULL)"
+    + _late_sql("timed", 3, 5)
+    + _REPORT_SQL.format(where="")
+)
+
+WINDOW_OVER_FILTERED_VIEW_SQL = (
+    ORDER_ROWS_SQL
+    + ", timed AS (SELECT * FROM orders_all WHERE ts IS NOT NULL)"
+    + _late_sql("timed", 3, 60)
+    + _REPORT_SQL.format(where="WHERE product = 'beer'")
+)
+
+CREDIT_APPLY_PER_PROVINCE_SQL = """
+WITH src AS (SELECT "partition", "offset", "timestamp", try(decode(value)) AS t FROM feed_messages
+             WHERE topic = 'credit_apply'),
+obj AS (SELECT "partition", "offset", "timestamp", CASE WHEN json_valid(t) THEN t END AS v FROM src),
+timed AS (
+  SELECT "partition", "offset", "timestamp", json_extract_string(v, '$.province') AS province,
+         TRY_STRPTIME(json_extract_string(v, '$.ts'), '%Y-%m-%d %H:%M:%S') AS ts
+  FROM obj WHERE json_type(v) = 'OBJECT' AND TRY_STRPTIME(json_extract_string(v, '$.ts'), '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+""" + _late_sql("timed", 60, 60) + """
+SELECT ws AS window_start, ws + INTERVAL 60 SECOND AS window_end, province, count(*) AS apps
+FROM kept GROUP BY ws, province
+"""

@@ -115,6 +115,17 @@ def log_transactions(spark: SparkSession, root: str) -> DataFrame:
     return transactions(entries(spark, root))
 
 
+LOG_TRANSACTIONS_SQL = """
+SELECT log_file, log_offset, CASE WHEN entry_type = 'TRANSACTIONBEGIN' THEN 'begin' ELSE 'end' END AS marker,
+       execute_ms, CASE WHEN entry_type = 'TRANSACTIONBEGIN' THEN thread_id END AS thread_id,
+       CASE WHEN entry_type = 'TRANSACTIONEND' THEN transaction_id END AS transaction_id,
+       nullif(gtid, '') AS gtid,
+       list_filter(props, lambda p: p.key = 'XA_TYPE')[1].value AS xa_type,
+       list_filter(props, lambda p: p.key = 'XA_XID')[1].value AS xa_xid
+FROM log_entries WHERE entry_type IN ('TRANSACTIONBEGIN', 'TRANSACTIONEND')
+"""
+
+
 def lag_throughput(log: DataFrame, size: str = "1 minute", seconds: float = 60.0) -> DataFrame:
     """Row-data entries per table and receipt window, with rate and worst delay."""
     rows = log.where(F.col("entry_type") == "ROWDATA")
