@@ -683,3 +683,27 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def _java_split_sql(text: str, sep: str) -> str:
+    """DuckDB list of ``text`` split on regex ``sep`` like Java's String.split:
+    trailing empty pieces removed, and a text of separators only gives none."""
+    stripped = f"regexp_replace({text}, '({sep})+$', '')"
+    return (
+        f"CASE WHEN {text} = '' THEN [''] WHEN {stripped} = '' THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array({stripped}, '{sep}') END"
+    )
+
+
+TEXT_TOKENIZE_SQL = f"""
+WITH d AS (SELECT doc_id, text FROM documents WHERE text IS NOT NULL),
+m AS (
+  SELECT doc_id, 'word' AS mode,
+         list_filter(regexp_split_to_array(lower(text), '[^A-Za-z0-9_]+'), lambda t: t <> '') AS tokens FROM d
+  UNION ALL
+  SELECT doc_id, 'nonword', {_java_split_sql("text", "[^A-Za-z0-9_]+")} FROM d
+  UNION ALL
+  SELECT doc_id, 'space', {_java_split_sql("text", " ")} FROM d)
+SELECT doc_id, mode, CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS token
+FROM m, LATERAL (SELECT unnest(range(1, len(tokens) + 1)) AS i)
+"""

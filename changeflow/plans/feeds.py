@@ -455,3 +455,14 @@ timed AS (
 SELECT ws AS window_start, ws + INTERVAL 60 SECOND AS window_end, province, count(*) AS apps
 FROM kept GROUP BY ws, province
 """
+
+
+NULL_SAFE_ACCESS_SQL = """
+WITH src AS (SELECT "partition", "offset", try(decode(value)) AS t FROM feed_messages WHERE topic = 'app_activity'),
+obj AS (SELECT "partition", "offset", CASE WHEN json_valid(t) THEN t END AS v FROM src)
+SELECT "partition", "offset",
+       coalesce(json_extract_string(v, '$.data[0].package'), 'none') AS first_package,
+       json_type(v, '$.userId') IN ('BIGINT', 'UBIGINT') AS has_user,
+       coalesce(json_extract_string(v, '$.day'), '1970-01-01') AS day_or_default
+FROM obj WHERE json_type(v) = 'OBJECT'
+"""

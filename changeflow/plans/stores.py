@@ -591,3 +591,25 @@ SELECT row_key, family, qualifier, value FROM cur WHERE row_key NOT IN (SELECT r
 """
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM binlog_messages"
+
+
+WIDE_TO_ROWS_SQL = """
+WITH cur AS (
+  SELECT row_key, qualifier, arg_max(value, version) AS value
+  FROM wide_cells WHERE table_name = 'ns:member_info' AND family = 'info' GROUP BY ALL),
+piv AS (
+  SELECT row_key,
+         max(value) FILTER (WHERE qualifier = 'NICK_NAME') AS nick,
+         max(value) FILTER (WHERE qualifier = 'PROVINCE') AS prov,
+         max(value) FILTER (WHERE qualifier = 'VIP') AS vip,
+         max(value) FILTER (WHERE qualifier = 'LEVEL') AS lvl,
+         max(value) FILTER (WHERE qualifier = 'LOGIN_COUNT') AS logins
+  FROM cur GROUP BY row_key)
+SELECT row_key, decode(nick) AS nick_name, decode(prov) AS province, decode(vip) AS vip,
+       CASE WHEN regexp_full_match(decode(lvl), '[+-]?[0-9]+') THEN TRY_CAST(decode(lvl) AS INTEGER) END AS level,
+       CASE WHEN octet_length(logins) = 4 THEN
+            CAST(CASE WHEN CAST(('0x' || hex(logins)) AS BIGINT) >= 2147483648
+                      THEN CAST(('0x' || hex(logins)) AS BIGINT) - 4294967296
+                      ELSE CAST(('0x' || hex(logins)) AS BIGINT) END AS INTEGER) END AS login_count
+FROM piv
+"""
