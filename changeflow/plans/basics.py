@@ -707,3 +707,12 @@ m AS (
 SELECT doc_id, mode, CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS token
 FROM m, LATERAL (SELECT unnest(range(1, len(tokens) + 1)) AS i)
 """
+
+
+UDTF_FLAT_MAP_SQL = """
+WITH t AS (SELECT doc_id, list_filter(regexp_split_to_array(lower(text), '[^A-Za-z0-9_]+'), lambda w: w <> '') AS tokens
+           FROM documents WHERE text IS NOT NULL)
+SELECT doc_id, CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS token
+FROM t, LATERAL (SELECT unnest(range(1, len(tokens) + 1)) AS i)
+WHERE length(tokens[i]) >= 3
+"""
