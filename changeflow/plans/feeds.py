@@ -466,3 +466,23 @@ SELECT "partition", "offset",
        coalesce(json_extract_string(v, '$.day'), '1970-01-01') AS day_or_default
 FROM obj WHERE json_type(v) = 'OBJECT'
 """
+
+
+FEED_TOPIC_MIRROR_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", key, decode(value) AS t FROM feed_messages WHERE value IS NOT NULL),
+s AS (SELECT topic, "partition", "offset", key,
+             CASE WHEN t = '' THEN ['']
+                  WHEN regexp_replace(t, '([^A-Za-z0-9_]+)$', '') = '' THEN []::VARCHAR[]
+                  ELSE regexp_split_to_array(regexp_replace(t, '([^A-Za-z0-9_]+)$', ''), '[^A-Za-z0-9_]+') END AS tokens
+      FROM r)
+SELECT topic, "partition", "offset", key, CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS token
+FROM s, LATERAL (SELECT unnest(range(1, len(tokens) + 1)) AS i)
+"""
+
+SOURCE_TOPICS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp",
+       decode(key) AS key_text, decode(value) AS value_text
+FROM (SELECT topic, "partition", "offset", "timestamp", key, value FROM binlog_messages
+      UNION ALL SELECT topic, "partition", "offset", "timestamp", key, value FROM feed_messages)
+WHERE topic IN ('binlog.trade', 'binlog.account', 'order_apply')
+"""
