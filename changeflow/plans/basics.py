@@ -716,3 +716,13 @@ SELECT doc_id, CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS token
 FROM t, LATERAL (SELECT unnest(range(1, len(tokens) + 1)) AS i)
 WHERE length(tokens[i]) >= 3
 """
+
+
+AGG_TO_MAP_SQL = """
+WITH per AS (SELECT user_id, status, string_agg(order_no, ';' ORDER BY order_id) AS nos
+             FROM order_info GROUP BY user_id, status)
+SELECT user_id,
+       coalesce(map_from_entries(list({'k': status, 'v': nos}) FILTER (WHERE status IS NOT NULL)),
+                MAP {}::MAP(TINYINT, VARCHAR)) AS by_status
+FROM per GROUP BY user_id
+"""
