@@ -309,3 +309,18 @@ SELECT time_bucket(INTERVAL 30 SECOND, make_timestamp(es * 1000)) AS window_star
        CAST(sum(sign) AS BIGINT) AS live
 FROM signed WHERE es IS NOT NULL GROUP BY 1, 2
 """
+
+# Average in exact integer arithmetic: cents scaled by 10^4, divided with
+# rounding half away from zero, as decimal division to scale 6 rounds.
+CHANGELOG_AGGREGATE_SQL = SIGNED_WALLET_SQL + """
+, agg AS (
+  SELECT wallet_id, CAST(sum(sign) AS BIGINT) AS live,
+         CAST(sum(CASE WHEN balance IS NOT NULL THEN sign ELSE 0 END) AS BIGINT) AS n,
+         CAST(sum(sign * balance) * 100 AS HUGEINT) AS c
+  FROM signed GROUP BY wallet_id)
+SELECT wallet_id, live, n AS balance_count,
+       CASE WHEN n <> 0 THEN
+            CAST(sign(c) * sign(n) * ((2 * abs(c) * 10000 + abs(n)) // (2 * abs(n))) AS DECIMAL(38,0))
+            * CAST(0.000001 AS DECIMAL(7,6)) END AS avg_balance
+FROM agg WHERE live <> 0
+"""
