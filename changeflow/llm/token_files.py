@@ -10,6 +10,7 @@ commit makes writing safe when executors are lost.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -45,7 +46,7 @@ class WordTokenizer:
         self.end_id = end_id
         self.parts = PieceCache(self.encode_parts, 1 << 21)
         self.words = PieceCache(self.encode_words)
-        self.tokenizer = None
+        self.tokenizer = self.bare = None
 
     def __getstate__(self):
         return {"definition": self.definition, "end_id": self.end_id}
@@ -66,17 +67,30 @@ class WordTokenizer:
 
     def encode_parts(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.tokenizer is None:
-            from tokenizers import Tokenizer
-
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.encode_special_tokens = True
+            self.load()
         ends = np.cumsum(lengths).tolist()
         stored = data.tobytes()
         parts = [stored[a:b].decode("utf-8") for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        plain = [SMALL_LETTERS.fullmatch(part) is not None for part in parts]
+        easy = iter(self.bare.encode_batch_fast([x for x, own in zip(parts, plain, strict=True) if own], add_special_tokens=False))
+        hard = iter(self.tokenizer.encode_batch_fast([x for x, own in zip(parts, plain, strict=True) if not own], add_special_tokens=False))
+        found = [next(easy if own else hard).ids for own in plain]
         counts = np.array([len(x) for x in found], dtype=np.int64)
         return np.fromiter((i for x in found for i in x), dtype=np.int32, count=counts.sum()), counts
 
+    def load(self) -> None:
+        """Load the tokenizer, and a form of it for single words that need no normalising or splitting."""
+        from tokenizers import Tokenizer
+        from tokenizers.normalizers import Sequence
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_str(self.definition)
+        self.tokenizer.encode_special_tokens = True
+        self.bare = Tokenizer.from_str(self.definition)
+        self.bare.encode_special_tokens = True
+        self.bare.normalizer = Sequence([])
+        self.bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id behind it, and their numbers."""
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -92,6 +106,7 @@ class WordTokenizer:
         return np.concatenate(ids), np.concatenate(counts)
 
 
+SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 LETTER, MARK = 1, 4
 KINDS = np.zeros(256, dtype=np.uint8)
 KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = LETTER
