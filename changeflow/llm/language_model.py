@@ -129,7 +129,7 @@ def train_states(docs: DataFrame, vocabulary, text: str, states: int, rounds: in
     few = docs.select(text).limit(first_texts).toArrow().combine_chunks()
     few = [x for batch in few.to_batches() for x in sequences(batch)]
     classes, lengths = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*few, strict=True) if few else ((), ())))
-    few = next(hmm.pieces(classes, lengths, PIECE, 1_000_000), (classes, lengths))
+    few = next(hmm.pieces(classes, lengths, PIECE, 400_000), (classes, lengths))
     model = hmm.first_guess(*few, background, states, rounds=25)
     for _ in range(rounds):
         known = spark.sparkContext.broadcast(model)
@@ -185,7 +185,7 @@ def score_texts(
     counts = spark.read.parquet(folder)
     least = least_common(counts, common_words)
     endings = counts.groupBy("ending").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).toPandas()
-    words = Vocabulary(counts.where(F.col("n") >= least).toPandas(), own_classes, endings)
+    words = Vocabulary(counts.where(F.col("n") >= least).toArrow().to_pandas(), own_classes, endings)
     vocabulary = spark.sparkContext.broadcast(words)
     model = spark.sparkContext.broadcast(train_states(known, vocabulary, text, states, rounds, first_texts))
     spread = np.log10(words.total + 0.5 * (words.types + 1))

@@ -106,21 +106,21 @@ def fit(matrix: tuple[np.ndarray, np.ndarray], labels: np.ndarray, size: int, ro
 
 
 def train(
-    labelled: DataFrame, corpus: DataFrame, most_texts: int = 40_000, least: int = 3, candidates: int = 100_000, chosen: int = 2_000
+    docs: DataFrame, labels: DataFrame, most_texts: int = 40_000, least: int = 3, candidates: int = 100_000, chosen: int = 2_000
 ) -> Model:
-    """Learn a model from labelled texts (doc_id, text, toxic), with a character model of the whole corpus.
+    """Learn a model from labels (doc_id, toxic) of documents (doc_id, text).
 
-    The classifier is fitted on ``most_texts`` labelled texts at most, chosen
-    by a hash of their id.  Features are those of at least ``least`` toxic
-    texts; the ``chosen`` most telling ones get weights.  Rows without a label
-    are ignored.  Without toxic texts every score is low.
+    The classifier is fitted on ``most_texts`` labelled documents at most,
+    chosen by a hash of their id; their ids and labels go to every task.
+    Features are those of at least ``least`` toxic texts; the ``chosen`` most
+    telling ones get weights.  The character model covers all documents.
+    Labels other than 0 and 1 are ignored.  Without toxic texts every score is low.
     """
-    spark = corpus.sparkSession
-    restorer = spark.sparkContext.broadcast(Restorer(character_counts(corpus)))
-    sample = labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("order"))
-    # The greatest hash of the sample, so that the texts themselves are not sorted.
-    last = sample.select("order").orderBy("order").limit(most_texts).agg(F.max("order")).first()[0]
-    sample = sample.where(F.col("order") <= (last if last is not None else 0)).select("text", "toxic")
+    spark = docs.sparkSession
+    restorer = spark.sparkContext.broadcast(Restorer(character_counts(docs)))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_texts)
+    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
     features = frequent_features(sample.where("toxic = 1").select("text"), restorer, least, candidates)
     finder = spark.sparkContext.broadcast(Finder(features))
 
@@ -180,8 +180,7 @@ def id_remainder(doc_id: str = "doc_id") -> Column:
 
 def train_on(docs: DataFrame, labels: DataFrame) -> Model:
     """A model learnt from the labelled documents outside the held-out fifth."""
-    known = labels.where(id_remainder() != 0).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(known, "doc_id"), docs)
+    return train(docs, labels.where(id_remainder() != 0))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
