@@ -192,23 +192,25 @@ def score_texts(
 
     def run(texts: pa.Array) -> list[pa.Array]:
         columns: list[list] = [[] for _ in range(5)]
-        shared = vocabulary.value
-        for block in w.text_blocks(texts, SCORED_BYTES):
+        shared, coded = vocabulary.value, [np.zeros(0, np.int32)]
+        for block in w.text_blocks(texts):
             tokens = tokens_of(block)
             classes, at = shared.find(tokens)
             seen = at >= 0
             share = np.where(seen, np.log10(shared.n[at] + 0.5) if len(shared.n) else 0.0, 0.0)
             inside = np.where(classes >= shared.own, share - shared.spread[tokens.endings], 0.0)
             first = np.cumsum(tokens.lengths) - tokens.lengths
-            forward = hmm.log_likelihood(classes, tokens.lengths, model.value) / np.log(10)
+            coded.append(classes)
             columns[0].append(tokens.lengths)
             columns[1].append(np.add.reduceat(seen, first, dtype=np.int64))
             columns[2].append(np.add.reduceat(share, first) - spread * tokens.lengths)
-            columns[3].append(np.add.reduceat(inside, first) + forward)
+            columns[3].append(np.add.reduceat(inside, first))
             rare = np.flatnonzero(~seen)
             cuts = np.searchsorted(rare, first[1:])
             columns[4] += np.split(tokens.hashes[rare].view(np.int64), cuts)
         numbers = [np.concatenate([np.zeros(0), *x]) for x in columns[:4]]
+        # All texts of the batch advance together, so that a long one costs few steps of its own.
+        numbers[3] += hmm.log_likelihood(np.concatenate(coded), numbers[0].astype(np.int64), model.value) / np.log(10)
         return [*map(pa.array, numbers), pa.array(columns[4], pa.list_(pa.int64()))]
 
     scored = map_texts(docs.withColumn("_row", F.monotonically_increasing_id()), text, run, SCORED, ["_row", doc_id])
@@ -229,7 +231,6 @@ def score_texts(
     )
 
 
-SCORED_BYTES = 1 << 24
 SCORED = "length double, common double, base double, model double, rare array<long>"
 
 

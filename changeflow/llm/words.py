@@ -124,8 +124,7 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     """A 64-bit hash of each span's bytes."""
     if not len(start):
         return np.zeros(0, dtype=np.uint64)
-    length = 1 << max(int(len(data)).bit_length(), BLOCK_BYTES.bit_length())
-    powers, inverses = _powers(length)
+    powers, inverses = _powers(-(-len(data) // BLOCK_BYTES) * BLOCK_BYTES)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
     return scramble((sums[end] - sums[start]) * inverses[start])
