@@ -27,22 +27,28 @@ FOUND = "licenses array<struct<name:string,coverage:double,first_word:int,n_word
 
 
 def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
-    """Matched places (in text, in template), in order."""
+    """Matched places (in text, in template), in order.
+
+    Words next to an anchor match as far as both sides agree.  The ends of the
+    text itself prove nothing, so they only count where there is no anchor.
+    """
     matched = []
-    gaps = [(0, len(text), 0, len(template))]
+    gaps = [(-1, len(text), -1, len(template))]
     while gaps:
         a, b, c, d = gaps.pop()
-        while a < b and c < d and text[a] == template[c]:
-            matched.append((a, c))
+        anchors = unique_pairs(text[a + 1 : b], template[c + 1 : d])
+        after, before = a >= 0 or not anchors, b < len(text) or not anchors
+        while after and a + 1 < b and c + 1 < d and text[a + 1] == template[c + 1]:
             a, c = a + 1, c + 1
-        while a < b and c < d and text[b - 1] == template[d - 1]:
+            matched.append((a, c))
+        while before and a + 1 < b and c + 1 < d and text[b - 1] == template[d - 1]:
             b, d = b - 1, d - 1
             matched.append((b, d))
-        anchors = longest_ordered(unique_pairs(text[a:b], template[c:d]))
+        anchors = longest_ordered(unique_pairs(text[a + 1 : b], template[c + 1 : d]))
         if anchors:
-            edges = [(a - 1, c - 1), *((a + i, c + j) for i, j in anchors), (b, d)]
+            edges = [(a, c), *((a + 1 + i, c + 1 + j) for i, j in anchors), (b, d)]
             matched += edges[1:-1]
-            gaps += [(i + 1, k, j + 1, n) for (i, j), (k, n) in zip(edges[:-1], edges[1:], strict=True) if i + 1 < k and j + 1 < n]
+            gaps += [(i, k, j, n) for (i, j), (k, n) in zip(edges[:-1], edges[1:], strict=True) if i + 1 < k and j + 1 < n]
     return sorted(matched)
 
 

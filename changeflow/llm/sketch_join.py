@@ -197,11 +197,11 @@ def similar_documents(
     single = stored(sketches.join(firsts, ["node", *marks]).dropDuplicates(["node", *marks]), "distinct")
 
     chunks = single.select("node", F.explode("chunks").alias("chunk"))
-    meeting = chunks.groupBy("chunk").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    met = stored(chunks.join(meeting.select("chunk", "hub"), "chunk"), "met")
-    wanted = met.select("node").distinct()
+    hubs = chunks.groupBy("chunk").agg(F.min("node").alias("hub"))
+    met = stored(chunks.join(hubs, "chunk").where("node > hub"), "met")
+    wanted = met.select("node").union(met.select("hub")).distinct()
     sets = stored(shingle_sets(source.join(wanted, "node", "left_semi"), width), "sets")
-    pairs = met.where("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = met.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(similar_links(pairs, single, sets, percent), "links")
     joined = connected_components(links)
 
@@ -210,7 +210,7 @@ def similar_documents(
     rest = labelled.join(apart.where("low < high").select("chunk"), "chunk").join(
         single.select("node", "size", "bits"), "node"
     )
-    rest = stored(rest.where("node > hub"), "rest")
+    rest = stored(rest, "rest")
     one, other = (rest.select("chunk", *[F.col(c).alias(f"{c}_{s}") for c in REST]) for s in ("a", "b"))
     total = F.col("size_a") + F.col("size_b")
     near = differing_bits("bits_a", "bits_b") * (100 + percent) <= (100 - percent) * total
