@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 SENTINEL_TIMESTAMP = "2099-11-11 11:11:11"
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number as Java's BigDecimal reads it: sign, digits with an
 # optional point, optional exponent.  No spaces, no NaN or infinity.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def present(text: Column) -> Column:
@@ -41,7 +41,7 @@ def java_decimal(text: Column, dtype: T.DecimalType) -> Column:
     """
     fraction = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
     exponent = F.coalesce(
-        F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"),
+        F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int"),
         F.when(~text.rlike("[eE]"), F.lit(0)),
     )
     scale_ok = (fraction - exponent) <= F.lit(dtype.scale)

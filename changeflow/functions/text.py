@@ -22,14 +22,8 @@ def split_dropping_trailing(text: Column, pattern: str) -> Column:
     A text made only of separators gives no tokens; the empty text gives one
     empty token.
     """
-    parts = F.split(text, pattern, -1)
-    last = F.array_max(F.transform(parts, lambda p, i: F.when(p != F.lit(""), i)))
-    return (
-        F.when(text.isNull(), F.lit(None))
-        .when(text == F.lit(""), F.array(F.lit("")))
-        .when(last.isNull(), F.array().cast("array<string>"))
-        .otherwise(F.slice(parts, 1, last + 1))
-    )
+    kept = F.rtrim(text) if pattern == " " else F.regexp_replace(text, f"(?:{pattern})\\z", "")
+    return F.when((kept == "") & (text != ""), F.array().cast("array<string>")).otherwise(F.split(kept, pattern, -1))
 
 
 def word_tokens(text: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.casting import typed_value
+from changeflow.functions.json import json_object
 
 POSITION = ["topic", "partition", "offset"]
 ROW_OPS = ("INSERT", "UPDATE", "DELETE")
@@ -39,19 +40,20 @@ ENVELOPE_SCHEMA = T.StructType(
         T.StructField("data", _TEXT_MAPS),
         T.StructField("old", _TEXT_MAPS),
         T.StructField("mysqlType", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
 # A bare JSON number in value position.  The JSON reader renders such numbers
 # in its own form (12.50 becomes 12.5), so they are quoted first to keep the
-# text exactly as sent.  The match cannot start inside a JSON string, because
-# a quote that is not escaped always ends a string.
-_BARE_NUMBER = r'(?<!\\)":(\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])'
+# text exactly as sent.  The match begins with the whole name before the
+# number, so text that only looks like a value inside a string is left alone.
+_BARE_NUMBER = (
+    r'([{,]\s*"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])'
+)
 
 
 def quote_bare_numbers(json_text: Column) -> Column:
-    return F.regexp_replace(json_text, _BARE_NUMBER, '":$1"$2"')
+    return F.regexp_replace(json_text, _BARE_NUMBER, '$1"$2"')
 
 
 def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False) -> DataFrame:
@@ -65,16 +67,10 @@ def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False) -> Data
     the JSON parsing evenly over the tasks.
     """
     unique = records.select(*POSITION, "timestamp", "value").dropDuplicates(POSITION)
-    parsed = F.from_json(
-        quote_bare_numbers(F.col("value").cast("string")),
-        ENVELOPE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
+    parsed = json_object(quote_bare_numbers(F.col("value").cast("string")), ENVELOPE_SCHEMA)
     env = unique.select(*POSITION, "timestamp", parsed.alias("e"))
     flag = F.lower(F.col("e.isDdl"))
-    # A value cut short still yields the fields read before the cut, so the
-    # corrupt-record column, not the fields, tells whether it was whole.
-    ok = F.col("e.isDdl").isNotNull() & F.col("e._corrupt_record").isNull()
+    ok = F.col("e.isDdl").isNotNull()
 
     def field(col: Column) -> Column:
         return F.when(ok, col)
@@ -268,8 +264,6 @@ def apply_changes(
     keys: Sequence[str],
     values: Sequence[str],
     state: DataFrame | None = None,
-    hot_key_rows: int = 1_000_000,
-    salt_buckets: int = 64,
 ) -> DataFrame:
     """Final rows of a keyed table after ordered inserts, updates and deletes.
 
@@ -286,10 +280,8 @@ def apply_changes(
     Plan: one aggregation per key finds the last delete; a join on the key
     drops what precedes it; a second aggregation of ``min_by``/``max_by``
     builds each row.  Both aggregations combine map-side, so a key holding a
-    large share of the log does not pile up in one task.  Keys with at least
-    ``hot_key_rows`` changes are salted over ``salt_buckets`` join partitions;
-    the list of such keys has at most rows / ``hot_key_rows`` entries, which
-    bounds the broadcast.
+    large share of the log does not pile up in one task, and adaptive
+    execution splits such a key's part of the join.
     """
     keys = list(keys)
     values = [v for v in values if v not in keys]
@@ -311,7 +303,7 @@ def apply_changes(
             *[F.col(v) for v in values],
         )
         rows = rows.unionByName(seed)
-    remaining = after_last_delete(rows, keys, hot_key_rows, salt_buckets)
+    remaining = after_last_delete(rows, keys)
 
     is_update = F.col("op") == "UPDATE"
     aggs = [F.min_by(F.struct("op", *values), F.col("seq")).alias("_first")]
@@ -330,50 +322,17 @@ def apply_changes(
     )
 
 
-def after_last_delete(
-    rows: DataFrame, keys: Sequence[str], hot_key_rows: int = 1_000_000, salt_buckets: int = 64
-) -> DataFrame:
+def after_last_delete(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows that come after the last DELETE of their key, in ``seq`` order.
 
     ``rows`` carries the key columns, ``op`` and an orderable ``seq``; it is
-    read more than once, so callers pass persisted rows.  One aggregation per
-    key (combined map-side) finds the last delete, and a join on the key
-    drops the rows at or before it.
-
-    Keys with at least ``hot_key_rows`` rows are found first by a count per
-    key.  Their list has at most rows / ``hot_key_rows`` entries, which
-    bounds what is collected and broadcast back.  Hot keys are spread over
-    up to ``salt_buckets`` join partitions, with their delete marks copied
-    to each.  Without hot keys the join is a plain one, and the next
-    aggregation on the key reuses its partitioning.
+    read twice, so callers pass persisted rows.  One aggregation per key
+    (combined map-side) finds the last delete, and a join on the key drops the
+    rows at or before it.  Adaptive execution splits the join's partition of a
+    key with very many rows (``session.JOB_SQL_CONF`` asks for it even where
+    that takes another shuffle for the next aggregation).
     """
     keys = list(keys)
-    spark = rows.sparkSession
-    deletes = (
-        rows.where(F.col("op") == "DELETE").groupBy(*keys).agg(F.max("seq").alias("last_delete"))
-    )
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    hot_list = counts.where(F.col("n") >= hot_key_rows).select(
-        *keys, F.least(F.lit(salt_buckets), F.ceil(F.col("n") / hot_key_rows).cast("int")).alias("buckets")
-    ).collect()
-    if not hot_list:
-        kept = rows.join(deletes, keys, "left")
-        return kept.where(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))).drop("last_delete")
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    hot_schema = T.StructType([*key_fields, T.StructField("buckets", T.IntegerType())])
-    hot = F.broadcast(spark.createDataFrame(hot_list, hot_schema))
-    salted = rows.join(hot, keys, "left").withColumn(
-        "salt",
-        F.when(F.col("buckets").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64("seq"), F.col("buckets")).cast("int")
-        ),
-    )
-    spread_deletes = deletes.join(hot, keys, "left").select(
-        *keys,
-        "last_delete",
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt"),
-    )
-    kept = salted.join(spread_deletes, [*keys, "salt"], "left").where(
-        F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))
-    )
-    return kept.drop("buckets", "salt", "last_delete")
+    deletes = rows.where(F.col("op") == "DELETE").groupBy(*keys).agg(F.max("seq").alias("last_delete"))
+    kept = rows.join(deletes, keys, "left")
+    return kept.where(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))).drop("last_delete")

@@ -380,6 +380,12 @@ def join_semi(spark: SparkSession, root: str) -> DataFrame:
     return orders_of(spark, root).join(watch, "order_id", "left_semi")
 
 
+def with_nation_names(suppliers: DataFrame, names: DataFrame) -> DataFrame:
+    """Suppliers with the value that a lookup (key, value) has for their nation; a miss gives null."""
+    joined = suppliers.join(names, F.col("s_nationkey") == F.col("key"), "left")
+    return joined.select("s_suppkey", F.col("value").alias("nation_name"))
+
+
 def join_broadcast_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Customers with their nation's name; a miss gives null.
 
@@ -468,7 +474,7 @@ def cast_columns(spark: SparkSession, root: str) -> DataFrame:
     """Strict integer parse of order numbers (fails the job on bad text), then
     event values truncated to integers and ids rendered as text."""
     suffix = F.substring("order_no", -10, 10)
-    strict = F.when(suffix.rlike("^[+-]?[0-9]+$"), suffix.cast("bigint")).otherwise(
+    strict = F.when(suffix.rlike(r"^[+-]?[0-9]+\z"), suffix.cast("bigint")).otherwise(
         F.raise_error(F.concat(F.lit("not an integer: "), F.coalesce(suffix, F.lit("null"))))
     )
     orders_of(spark, root).select(strict.alias("seq")).write.format("noop").mode("overwrite").save()

@@ -41,19 +41,20 @@ def table_changes(spark: SparkSession, root: str, database: str, table: str) ->
 
 def cdc_decode(spark: SparkSession, root: str) -> DataFrame:
     """Decode the change log; undecodable records also go to a rejects table."""
-    env = decoded(spark, root)
-    rejects = run_dir(spark, "rejects")
-    env.where(~F.col("ok")).write.mode("overwrite").parquet(rejects)
+    folder = run_dir(spark, "envelopes")
+    decoded(spark, root).write.parquet(f"{folder}/all")
+    env = spark.read.parquet(f"{folder}/all")
+    env.where(~F.col("ok")).write.parquet(f"{folder}/rejects")
     return env.drop("timestamp")
 
 
 def cdc_split_ddl_dml(spark: SparkSession, root: str) -> DataFrame:
-    """Schema changes and row changes as two outputs, shown here side by side."""
-    ddl, dml = cdc.split_ddl_dml(decoded(spark, root))
-    cols = [*cdc.POSITION, "database", "table", "type"]
-    return ddl.select(*cdc.POSITION, F.lit("ddl").alias("kind"), *cols[3:]).unionByName(
-        dml.select(*cdc.POSITION, F.lit("dml").alias("kind"), *cols[3:])
-    )
+    """Write schema changes and row changes to two outputs in one pass, and return both side by side."""
+    folder = run_dir(spark, "changes")
+    kind = F.when(F.col("is_ddl"), "ddl").otherwise("dml")
+    decoded(spark, root).where("ok").withColumn("kind", kind).write.partitionBy("kind").parquet(folder)
+    outputs = [spark.read.parquet(f"{folder}/kind={name}").withColumn("kind", F.lit(name)) for name in ("ddl", "dml")]
+    return outputs[0].unionByName(outputs[1]).select(*cdc.POSITION, "kind", "database", "table", "type")
 
 
 def cdc_explode_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -95,9 +96,8 @@ def cdc_table_batches(spark: SparkSession, root: str, size: str = "5 seconds") -
     """Routed changes per table in arrival-time windows of ``size``."""
     changes = cdc.explode_rows(decoded(spark, root))
     routed = cdc.route(changes, read_table(spark, root, "sync_rules"))
-    per_change = routed.dropDuplicates([*cdc.POSITION, "pos"])
     return (
-        per_change.groupBy("database", "table", F.window("timestamp", size).alias("w"))
+        routed.groupBy("database", "table", F.window("timestamp", size).alias("w"))
         .agg(F.count(F.lit(1)).alias("changes"))
         .select(
             "database",
@@ -129,12 +129,11 @@ def apply_typed(
     keys: list[str],
     state: DataFrame | None = None,
     columns=None,
-    hot_key_rows: int = 1_000_000,
 ) -> DataFrame:
     """Final rows of a keyed table after typing and applying ``changes``."""
     typed = typed_changes(changes, schema, keys, columns)
     names = [f.name for f in schema.fields]
-    merged = cdc.apply_changes(typed, keys, names, state=state, hot_key_rows=hot_key_rows)
+    merged = cdc.apply_changes(typed, keys, names, state=state)
     return merged.select(*names)
 
 
@@ -144,7 +143,6 @@ def write_applied(
     keys: list[str],
     write,
     state: DataFrame | None = None,
-    hot_key_rows: int = 1_000_000,
 ):
     """Type ``changes``, apply them onto ``state`` and hand the rows to ``write``.
 
@@ -154,7 +152,7 @@ def write_applied(
     typed = typed_changes(changes, schema, keys).persist()
     try:
         names = [f.name for f in schema.fields]
-        merged = cdc.apply_changes(typed, keys, names, state=state, hot_key_rows=hot_key_rows)
+        merged = cdc.apply_changes(typed, keys, names, state=state)
         return write(merged.select(*names))
     finally:
         typed.unpersist()
@@ -315,7 +313,7 @@ CDC_TABLE_BATCHES_SQL = DECODED_LOG_SQL + ACTIVE_RULES_SQL + """
 SELECT database, "table", time_bucket(INTERVAL 5 SECOND, "timestamp"::TIMESTAMP) AS window_start,
        time_bucket(INTERVAL 5 SECOND, "timestamp"::TIMESTAMP) + INTERVAL 5 SECOND AS window_end,
        count(*) AS changes
-FROM (SELECT DISTINCT c.topic, c."partition", c."offset", c.pos, c.database, c."table", c."timestamp"
+FROM (SELECT c.topic, c."partition", c."offset", c.pos, c.database, c."table", c."timestamp"
       FROM changes c JOIN rules r ON c.database = r.db_name AND c."table" = r.table_name)
 GROUP BY 1, 2, 3, 4
 """

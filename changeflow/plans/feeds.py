@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.casting import TIMESTAMP_PATTERN
+from changeflow.functions.json import json_object
 from changeflow.functions.text import nonword_tokens, utf8_text
 from changeflow.operators import cdc
 from changeflow.session import run_dir, shared_dir
@@ -46,26 +47,17 @@ def feed(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
     return records if topic is None else records.where(F.col("topic") == topic)
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is one whole JSON object.
-
-    Listing top-level keys alone accepts an object cut short after its
-    first keys, so the text must also parse completely.
-    """
-    return F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull()
-
-
 def lenient_int(text: Column) -> Column:
     """A JSON number or quoted number read exactly, truncated toward zero to INT."""
-    return text.try_cast("decimal(38,10)").try_cast("int")
+    digits = F.regexp_replace(text, r"(\.[0-9]{10})[0-9]+\z", "$1")  # further ones would be rounded
+    return digits.try_cast("decimal(38,10)").try_cast("int")
 
 
 def orders_lenient(records: DataFrame) -> DataFrame:
     """Order messages typed leniently; values that are not JSON objects give no row."""
     text = F.col("value").cast("string")
-    parsed = records.where(is_json_object(text)).select(
-        "topic", "partition", "offset", "timestamp", F.from_json(text, ORDER_FIELDS).alias("j")
-    )
+    parsed = records.select("topic", "partition", "offset", "timestamp", json_object(text, ORDER_FIELDS).alias("j"))
+    parsed = parsed.where(F.col("j").isNotNull())
     return parsed.select(
         "topic",
         "partition",
@@ -113,8 +105,8 @@ def stream_union_all(spark: SparkSession, root: str) -> DataFrame:
 def null_safe_access(spark: SparkSession, root: str) -> DataFrame:
     """Null tests, defaults and nested access over app-activity messages."""
     text = F.col("value").cast("string")
-    acts = feed(spark, root, "app_activity").where(is_json_object(text))
-    parsed = acts.select("partition", "offset", F.from_json(text, ACTIVITY_FIELDS).alias("j"))
+    acts = feed(spark, root, "app_activity")
+    parsed = acts.select("partition", "offset", json_object(text, ACTIVITY_FIELDS).alias("j")).where(F.col("j").isNotNull())
     return parsed.select(
         "partition",
         "offset",
@@ -181,7 +173,7 @@ def dedupe_by_id(records: DataFrame, delay_seconds: int = 3600) -> DataFrame:
     key gains a record, which is the largest number of records kept for one
     key (about the key's time span divided by the delay).  Null keys are kept.
     """
-    order = F.struct("timestamp", "partition", "offset")
+    order = F.struct("timestamp", "partition", "offset", "topic")
     keyed = records.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "timestamp", "key")
     shared_dir(records.sparkSession)
     kept = keyed.groupBy("key").agg(F.min(order).alias("o")).checkpoint(eager=True)
@@ -194,8 +186,8 @@ def dedupe_by_id(records: DataFrame, delay_seconds: int = 3600) -> DataFrame:
             break
         kept = kept.unionByName(nxt)
         frontier = nxt
-    chosen = kept.select("key", F.col("o.partition").alias("partition"), F.col("o.offset").alias("offset"))
-    out = keyed.join(chosen, ["key", "partition", "offset"], "left_semi")
+    chosen = kept.select("key", "o.topic", "o.partition", "o.offset")
+    out = keyed.join(chosen, ["key", "topic", "partition", "offset"], "left_semi")
     nulls = records.where(F.col("key").isNull())
     return out.select("topic", "partition", "offset", "key").unionByName(nulls.select("topic", "partition", "offset", "key"))
 
@@ -225,13 +217,14 @@ def strict_activity(records: DataFrame) -> DataFrame:
     the record's partition and offset.
     """
     text = F.col("value").cast("string")
-    parsed = records.select("partition", "offset", text.alias("t"), F.from_json(text, ACTIVITY_FIELDS).alias("j"))
-    fields = [f.name for f in ACTIVITY_FIELDS.fields]
-    valid = F.try_parse_json(F.col("t")).isNotNull()
-    for name in fields:
-        present = F.array_contains(F.json_object_keys(F.col("t")), name)
-        typed = F.col(f"j.{name}").isNotNull() | F.get_json_object(F.col("t"), f"$.{name}").isNull()
-        valid = valid & present & typed
+    plain = T.MapType(T.StringType(), T.StringType())
+    parsed = records.select(
+        "partition", "offset", json_object(text, plain).alias("sent"), json_object(text, ACTIVITY_FIELDS).alias("j")
+    )
+    valid = F.col("sent").isNotNull()
+    for name in ACTIVITY_FIELDS.names:
+        typed = F.col(f"j.{name}").isNotNull() | F.col("sent")[name].isNull()
+        valid = valid & F.map_contains_key("sent", F.lit(name)) & typed
     failure = F.raise_error(
         F.concat(
             F.lit("app activity record lacks a field: partition "),
@@ -309,7 +302,7 @@ def window_over_filtered_view(spark: SparkSession, root: str, product: str = "be
 
 def credit_rows(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
-    parsed = records.where(is_json_object(text)).select(*ARRIVAL, F.from_json(text, CREDIT_FIELDS).alias("j"))
+    parsed = records.select(*ARRIVAL, json_object(text, CREDIT_FIELDS).alias("j")).where(F.col("j").isNotNull())
     return parsed.select(
         *ARRIVAL,
         F.col("j.province").alias("province"),

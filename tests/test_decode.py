@@ -37,3 +37,19 @@ def test_explode_pairs_rows_with_old_values(spark):
     value = '{"id":1,"isDdl":false,"type":"update","data":[{"k":"1"},{"k":"2"}],"old":[{"k":"0"}]}'
     rows = cdc.explode_rows(cdc.decode_envelopes(records(spark, [value]))).orderBy("pos").collect()
     assert [(r["pos"], r["op"], r["old_row"]) for r in rows] == [(0, "UPDATE", {"k": "0"}), (1, "UPDATE", None)]
+
+
+def test_exactly_one_object_with_a_ddl_flag_is_accepted(spark):
+    long = "y" * 680_000
+    good = [
+        '{"id":5,"isDdl":false,"data":[{"a":":5, thanks","b":7.10}]}',
+        '{"id":5,"isDdl":false,"pkNames":"id","data":[{"a":"1"}]}',
+        '{"id":1,"isDdl":true,"id":5}',
+        f'{{"id":5,"isDdl":false,"data":[{{"a":"{long}"}}]}}',
+        ' {"isDdl":false,"id":"5"} ',
+    ]
+    bad = ['{"id":5,"isDdl":false} trailing', '{"id":5,"isDdl":null}', '{"isDdl":false},{"id":5}', '{"isDdl":false}] [{}', "[]", "", None]
+    env = {r["offset"]: r for r in cdc.decode_envelopes(records(spark, good + bad)).collect()}
+    assert [env[i]["ok"] for i in range(len(env))] == [True] * len(good) + [False] * len(bad)
+    assert [env[i]["id"] for i in range(len(good))] == [5] * len(good)
+    assert env[0]["data"] == [{"a": ":5, thanks", "b": "7.10"}] and len(env[3]["data"][0]["a"]) == 680_000

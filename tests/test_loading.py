@@ -1,6 +1,7 @@
 """Snapshot loads: bucketed by key, key first, an existing target untouched."""
 
 from changeflow.plans import stores
+from changeflow.sources import files
 
 
 def test_snapshot_is_bucketed_and_not_reloaded(spark):
@@ -31,3 +32,9 @@ def test_pending_tables_are_marked_by_catalog(spark):
     assert out["keyless"][0] == 2 and out["keyless"][1]
     assert out["absent"][0] == 2 and out["absent"][1]
     assert out["off"] == (0, None) and out["done"] == (1, None)
+
+
+def test_last_line_of_a_side_file_wins(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("1,one\n 2 ,two, too\nno comma\nx,y\n1,uno\n")
+    (tmp_path / "b.txt").write_text("1,eins\n")
+    assert {(r.key, r.value) for r in files.read_lookup(spark, str(tmp_path)).collect()} == {(1, "eins"), (2, "two, too")}

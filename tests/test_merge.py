@@ -56,7 +56,7 @@ def test_merge_matches_row_by_row_model(spark):
     rng = random.Random(7)
     for trial in range(4):
         changes = random_changes(rng, 60)
-        got = result(cdc.apply_changes(to_df(spark, changes), ["k"], COLS, hot_key_rows=5, salt_buckets=4))
+        got = result(cdc.apply_changes(to_df(spark, changes), ["k"], COLS))
         assert got == model(changes), trial
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.casting import typed_value
+from changeflow.functions.casting import strict_integer, typed_value
 
 
 def typed(spark, values, dtype):
@@ -38,3 +38,8 @@ def test_timestamps_cut_to_seconds_with_sentinel(spark):
 
 def test_blob_text_becomes_bytes(spark):
     assert typed(spark, ["éa"], T.BinaryType()) == [bytearray(b"\xe9a")]
+
+
+def test_a_trailing_line_feed_is_no_digit(spark):
+    row = spark.sql("select '12\n' t").select(strict_integer(F.col("t"), T.LongType()).alias("n")).first()
+    assert row.n is None
