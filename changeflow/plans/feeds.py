@@ -85,12 +85,6 @@ def filter_project(orders: DataFrame) -> DataFrame:
     )
 
 
-def stream_filter_project(spark: SparkSession, root: str) -> DataFrame:
-    """Batch form of the stateless order filter (the streaming form is in
-    ``changeflow.streaming.feeds``, which produces the same rows)."""
-    return filter_project(order_rows(spark, root))
-
-
 def union_filtered(orders: DataFrame) -> DataFrame:
     cols = ["partition", "offset", "user_id", "product", "amount"]
     a = orders.where(F.col("partition").isin(0, 1) & (F.col("amount") > 2)).select(*cols)
@@ -98,10 +92,6 @@ def union_filtered(orders: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def stream_union_all(spark: SparkSession, root: str) -> DataFrame:
-    return union_filtered(order_rows(spark, root))
-
-
 def null_safe_access(spark: SparkSession, root: str) -> DataFrame:
     """Null tests, defaults and nested access over app-activity messages."""
     text = F.col("value").cast("string")
@@ -250,7 +240,15 @@ def signed_window_start(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSS")
 
 
-def on_time(rows: DataFrame, event: str, arrival: list[str], delay_s: int, size_s: int, bucket_s: int = 60) -> DataFrame:
+def on_time(
+    rows: DataFrame,
+    event: str,
+    arrival: list[str],
+    delay_s: int,
+    size_s: int,
+    bucket_s: int = 60,
+    seen_before: dt.datetime | None = None,
+) -> DataFrame:
     """Rows that a watermark of ``delay_s`` would not drop as late.
 
     A row's watermark is the greatest event time among rows that arrived
@@ -259,6 +257,7 @@ def on_time(rows: DataFrame, event: str, arrival: list[str], delay_s: int, size_
     computed per arrival bucket of ``bucket_s`` seconds: a small table of
     bucket maxima gives the maximum before each bucket, and a window inside
     each bucket gives the rest, so no task sorts the whole feed.
+    ``seen_before`` is the greatest event time of rows before all of these.
     """
     bucket = F.floor(F.unix_micros(F.col(arrival[0])) / F.lit(bucket_s * 1_000_000)).alias("bucket")
     with_bucket = rows.withColumn("bucket", bucket)
@@ -269,7 +268,7 @@ def on_time(rows: DataFrame, event: str, arrival: list[str], delay_s: int, size_
     )
     inside = Window.partitionBy("bucket").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
     seen = with_bucket.withColumn("inside", F.max(event).over(inside)).join(prior, "bucket")
-    mark = F.greatest("before", "inside") - F.expr(f"INTERVAL {delay_s} SECONDS")
+    mark = F.greatest("before", "inside", F.lit(seen_before).cast("timestamp")) - F.expr(f"INTERVAL {delay_s} SECONDS")
     window_end = F.timestamp_seconds((F.floor(F.unix_seconds(F.col(event)) / size_s) + 1) * size_s)
     kept = seen.where(mark.isNull() | (window_end > mark))
     return kept.drop("bucket", "inside", "before")
@@ -279,7 +278,7 @@ def window_report(rows: DataFrame, size: str) -> DataFrame:
     """Order count, amount total and distinct products per event-time window."""
     per = rows.groupBy(F.window("ts", size).alias("w")).agg(
         F.count(F.lit(1)).alias("order_num"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("total_amount"),
+        F.sum("amount").cast("bigint").alias("total_amount"),
         F.count_distinct("product").alias("unique_products"),
     )
     return per.select(signed_window_start(F.col("w.start")).alias("window_start"), "order_num", "total_amount", "unique_products")
@@ -288,11 +287,6 @@ def window_report(rows: DataFrame, size: str) -> DataFrame:
 ARRIVAL = ["timestamp", "partition", "offset"]
 
 
-def order_window_report(spark: SparkSession, root: str) -> DataFrame:
-    orders = order_rows(spark, root).where(F.col("ts").isNotNull())
-    return window_report(on_time(orders, "ts", ARRIVAL, 3, 5), "5 seconds")
-
-
 def window_over_filtered_view(spark: SparkSession, root: str, product: str = "beer") -> DataFrame:
     """60-second windows of one product; lateness is judged against all orders."""
     orders = order_rows(spark, root).where(F.col("ts").isNotNull())
@@ -418,7 +412,7 @@ kept AS (SELECT * FROM marked WHERE mark IS NULL OR ws + INTERVAL {size_s} SECON
 
 _REPORT_SQL = """
 SELECT strftime(ws, '%Y-%m-%d %H:%M:%S') || '.000' AS window_start, count(*) AS order_num,
-       CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_amount, count(DISTINCT product) AS unique_products
+       CAST(sum(amount) AS BIGINT) AS total_amount, count(DISTINCT product) AS unique_products
 FROM kept {where} GROUP BY ws
 """
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators import cdc
+from changeflow.streaming import feeds as feed_streams
 from changeflow.plans import cdc_jobs, feeds, logs, stores
 
 
@@ -98,13 +99,13 @@ def test_order_windows_follow_the_per_record_watermark(spark, root):
     windows = {}
     for r in kept:
         start = r["ts"].replace(microsecond=0) - dt.timedelta(seconds=r["ts"].second % 5)
-        w = windows.setdefault(start, [0, 0, set()])
+        w = windows.setdefault(start, [0, None, set()])
         w[0] += 1
-        w[1] += r["amount"] or 0
+        w[1] = w[1] if r["amount"] is None else (w[1] or 0) + r["amount"]
         if r["product"] is not None:
             w[2].add(r["product"])
     want = {(k.strftime("%Y-%m-%d %H:%M:%S.000"), n, total, len(p)) for k, (n, total, p) in windows.items()}
-    got = {tuple(r) for r in feeds.order_window_report(spark, root).collect()}
+    got = {tuple(r) for r in feed_streams.order_window_report(spark, root).collect()}
     assert got == want
 
 

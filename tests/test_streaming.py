@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import cdc
 from changeflow.plans.cdc_jobs import WALLET_SCHEMA, apply_typed
+from changeflow.plans.feeds import ARRIVAL, on_time, orders_lenient, window_report
+from changeflow.streaming.feeds import report_windows
 from changeflow.streaming.jobs import retract_stream
 from changeflow.streaming.replicate import TypedReplication, log_stream, run_available
 
@@ -112,3 +114,24 @@ def test_replication_from_a_start_time_equals_replay_then_apply(spark, tmp_path)
     replayed = replay_from(log, start)
     changes = cdc.route(cdc.explode_rows(cdc.decode_envelopes(replayed)), rules)
     assert streamed == {tuple(r) for r in apply_typed(changes, WALLET_SCHEMA, ["wallet_id"]).collect()}
+
+
+def test_window_report_is_independent_of_batch_cuts(spark, tmp_path):
+    """Made-up orders, some of them late, give the same windows in one batch and in four."""
+    rng = random.Random(4)
+    start = dt.datetime(2026, 11, 1)
+    rows = []
+    for i in range(200):
+        arrived = start + dt.timedelta(seconds=i)
+        event = arrived - dt.timedelta(seconds=rng.choice([0, 0, 1, 2, 9, 30]))
+        order = {"user_id": i, "product": rng.choice("abc"), "amount": rng.choice([None, 1, 5]), "ts": f"{event:%Y-%m-%d %H:%M:%S}"}
+        rows.append(("order_apply", 0, i, arrived, None, bytearray(json.dumps(order).encode())))
+    results = []
+    for cuts in ([0, 200], [0, 37, 90, 91, 200]):
+        folder = f"{tmp_path}/{len(cuts)}"
+        for n, (low, high) in enumerate(zip(cuts, cuts[1:])):
+            spark.createDataFrame(rows[low:high], LOG).coalesce(1).write.parquet(f"{folder}/in/p{n}")
+        stream = orders_lenient(log_stream(spark, f"{folder}/in/*", "*.parquet", 1))
+        results.append(sorted(tuple(r) for r in report_windows(stream, f"{folder}/report").collect()))
+    kept = on_time(orders_lenient(spark.createDataFrame(rows, LOG)), "ts", ARRIVAL, 3, 5)
+    assert results[0] == results[1] == sorted(tuple(r) for r in window_report(kept, "5 seconds").collect())
