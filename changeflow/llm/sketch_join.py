@@ -192,9 +192,10 @@ def similar_documents(
     sketches = stored(sketched, "sketches")
     marks = ["size", "mark1", "mark2"]
     groups = sketches.where("size > 0").groupBy(*marks).agg(F.min("node").alias("first"))
-    members = sketches.select("node", *marks).join(groups, marks, "left").select("node", "size", "first")
+    members = stored(sketches.select("node", *marks).join(groups, marks, "left").select("node", "size", "first"), "members")
     firsts = groups.select(F.col("first").alias("node"), *marks)
     single = stored(sketches.join(firsts, ["node", *marks]).dropDuplicates(["node", *marks]), "distinct")
+    delete(spark, f"{folder}/sketches")  # the two tables above hold all that is still needed
 
     chunks = single.select("node", F.explode("chunks").alias("chunk"))
     hubs = chunks.groupBy("chunk").agg(F.min("node").alias("hub"))
@@ -226,6 +227,12 @@ def similar_documents(
     )
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Free the space of a table that this run has written and no longer reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 REST = ["node", "component", "size", "bits"]
 
 
