@@ -21,9 +21,24 @@ from changeflow.llm import words as w
 
 # Letters for which digits and signs stand in disguised words.
 LOOK_ALIKES = {
-    "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "<": "c",
-}
+    "0": "o",
+    "1": "il",
+    "2": "z",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "6": "gb",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "il",
+    "|": "il",
+    "+": "t",
+    "(": "c",
+    "<": "c",
+}
 JOINERS = " .-_*~"
 SYMBOLS = 28  # a gap, a-z, any other letter
 ORDER = 4
