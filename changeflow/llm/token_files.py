@@ -44,8 +44,8 @@ class WordTokenizer:
     def __init__(self, definition: str, end_id: int):
         self.definition = definition
         self.end_id = end_id
-        self.parts = PieceCache(self.encode_parts, 1 << 21)
-        self.words = PieceCache(self.encode_words)
+        self.parts = PieceCache(self.encode_parts, 1 << 20)
+        self.words = PieceCache(self.encode_words, 1 << 19)
         self.tokenizer = self.bare = None
 
     def __getstate__(self):
