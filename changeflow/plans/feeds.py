@@ -9,7 +9,10 @@ with the same lateness rule a streaming job with a watermark applies.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +21,7 @@ from changeflow.functions.casting import TIMESTAMP_PATTERN
 from changeflow.functions.json import json_object
 from changeflow.functions.text import nonword_tokens, utf8_text
 from changeflow.operators import cdc
-from changeflow.session import run_dir, shared_dir
+from changeflow.session import run_dir
 from changeflow.sources.tables import read_table
 
 ORDER_FIELDS = T.StructType(
@@ -154,32 +157,52 @@ FROM binlog_messages b JOIN f ON b.topic = f.topic AND b."partition" = f."partit
 
 
 def dedupe_by_id(records: DataFrame, delay_seconds: int = 3600) -> DataFrame:
-    """Drop records whose key was kept less than ``delay_seconds`` earlier.
-
-    Records are taken in (timestamp, partition, offset) order; a record is
-    kept when no earlier kept record has its key within the delay.  Kept
-    records are found round by round: each round keeps, per key, the first
-    record after the previous kept one plus the delay.  Rounds run until no
-    key gains a record, which is the largest number of records kept for one
-    key (about the key's time span divided by the delay).  Null keys are kept.
+    """Drop records whose key was kept at most ``delay_seconds`` earlier.
+
+    Records are taken in (timestamp, partition, offset, topic) order; a record
+    is kept when no earlier kept record has its key within the delay.  Records
+    without a key or a time are kept.
+
+    Of records with one key and time only the first can be kept, so the others
+    go before the shuffle.  The rest is sorted by key and time and read once;
+    a task remembers only the last kept time of the key it is at.
     """
-    order = F.struct("timestamp", "partition", "offset", "topic")
-    keyed = records.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "timestamp", "key")
-    shared_dir(records.sparkSession)
-    kept = keyed.groupBy("key").agg(F.min(order).alias("o")).checkpoint(eager=True)
-    frontier = kept
-    while True:
-        horizon = frontier.select("key", (F.col("o.timestamp") + F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("h"))
-        later = keyed.join(horizon, "key").where(F.col("timestamp") > F.col("h"))
-        nxt = later.groupBy("key").agg(F.min(order).alias("o")).checkpoint(eager=True)
-        if nxt.limit(1).count() == 0:
-            break
-        kept = kept.unionByName(nxt)
-        frontier = nxt
-    chosen = kept.select("key", "o.topic", "o.partition", "o.offset")
-    out = keyed.join(chosen, ["key", "topic", "partition", "offset"], "left_semi")
-    nulls = records.where(F.col("key").isNull())
-    return out.select("topic", "partition", "offset", "key").unionByName(nulls.select("topic", "partition", "offset", "key"))
+    columns = ["topic", "partition", "offset", "key"]
+    judged = F.col("key").isNotNull() & F.col("timestamp").isNotNull()
+    firsts = (
+        records.where(judged)
+        .groupBy("key", F.unix_micros("timestamp").alias("micros"))
+        .agg(F.min(F.struct("partition", "offset", "topic")).alias("first"))
+        .select("first.topic", "first.partition", "first.offset", "key", "micros")
+    )
+    in_order = firsts.repartition("key").sortWithinPartitions("key", "micros")
+    kept = in_order.mapInPandas(spaced_apart(delay_seconds * 1_000_000), in_order.schema)
+    return kept.select(*columns).unionByName(records.where(~judged).select(*columns))
+
+
+def spaced_apart(delay: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Keeps, of rows sorted by ``key`` and ``micros``, each key's first row and
+    then always the next one more than ``delay`` after the last kept."""
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_key, last_kept = None, 0
+        for batch in batches:
+            if batch.empty:
+                continue
+            keys, times = batch["key"].to_numpy(), batch["micros"].to_numpy()
+            starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+            rows = []
+            for start, end in zip(starts, starts[1:]):
+                own = times[start:end]
+                at = int(np.searchsorted(own, last_kept + delay, "right")) if keys[start] == last_key else 0
+                while at < len(own):
+                    rows.append(start + at)
+                    last_kept = own[at]
+                    at = int(np.searchsorted(own, last_kept + delay, "right"))
+                last_key = keys[start]
+            yield batch.iloc[rows]
+
+    return keep
 
 
 def stream_dedupe_by_id(spark: SparkSession, root: str) -> DataFrame:

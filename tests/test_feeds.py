@@ -37,29 +37,35 @@ def test_on_time_matches_sequential_watermark(spark):
 
 def dedupe_model(rows, delay):
     kept, last = [], {}
-    for ts, part, off, key in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
-        if key is None:
-            kept.append((part, off))
-            continue
+    for ts, part, off, topic, key in sorted(rows, key=lambda r: r[:4]):
         if key in last and ts - last[key] <= dt.timedelta(seconds=delay):
             continue
         last[key] = ts
-        kept.append((part, off))
-    return set(kept)
+        kept.append((topic, part, off))
+    return sorted(kept)
 
 
 def test_dedupe_matches_sequential_model(spark):
+    """Two topics share keys, positions and times; small batches cut through the keys."""
     rng = random.Random(9)
     rows = []
-    for i in range(200):
-        key = rng.choice([None, b"a", b"b", b"c"])
-        rows.append((T0 + dt.timedelta(minutes=rng.randrange(0, 600)), i % 2, i, key))
+    for i in range(400):
+        key = rng.choice([None, b"a", b"a", b"a", b"b", b"c"])
+        rows.append((T0 + dt.timedelta(minutes=rng.randrange(0, 900)), i % 2, i // 2, "ts"[i % 3 == 0], key))
     df = spark.createDataFrame(
-        [("t", p, o, ts, bytearray(k) if k else None) for ts, p, o, k in rows],
+        [(topic, p, o, ts, bytearray(k) if k else None) for ts, p, o, topic, k in rows],
         "topic string, partition int, offset bigint, timestamp timestamp, key binary",
     )
-    got = {(r["partition"], r["offset"]) for r in feeds.dedupe_by_id(df, 3600).collect()}
-    assert got == dedupe_model(rows, 3600)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        got = sorted((r["topic"], r["partition"], r["offset"]) for r in feeds.dedupe_by_id(df, 3600).collect())
+    finally:
+        spark.conf.set(size, before)
+    assert got == sorted(
+        dedupe_model([r for r in rows if r[4]], 3600) + [(t, p, o) for _, p, o, t, k in rows if k is None]
+    )
 
 
 def java_split(text, pattern):

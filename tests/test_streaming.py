@@ -11,7 +11,7 @@ from changeflow.plans.cdc_jobs import WALLET_SCHEMA, apply_typed
 from changeflow.plans.feeds import ARRIVAL, on_time, orders_lenient, window_report
 from changeflow.streaming.feeds import report_windows
 from changeflow.streaming.jobs import retract_stream
-from changeflow.streaming.replicate import TypedReplication, log_stream, run_available
+from changeflow.streaming.replicate import TypedReplication, WideReplication, log_stream, run_available
 
 LOG = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 RULES = [(3, "account", "wallet", 1, 1, "ods_account_wallet", "wallet_id", "wallet_id,balance")]
@@ -135,3 +135,56 @@ def test_window_report_is_independent_of_batch_cuts(spark, tmp_path):
         results.append(sorted(tuple(r) for r in report_windows(stream, f"{folder}/report").collect()))
     kept = on_time(orders_lenient(spark.createDataFrame(rows, LOG)), "ts", ARRIVAL, 3, 5)
     assert results[0] == results[1] == sorted(tuple(r) for r in window_report(kept, "5 seconds").collect())
+
+
+def message(offset, table, op, data, types=None, old=None):
+    """A made-up change message of one row."""
+    env = {"id": offset, "database": "shop", "table": table, "isDdl": False, "type": op, "data": [data],
+           "old": old, "mysqlType": types or {k: "varchar(20)" for k in data}}
+    return ("binlog.shop", 0, offset, dt.datetime(2026, 11, 1), None, bytearray(json.dumps(env).encode()))
+
+
+# Two shards of one made-up table; the second brings a column that the first lacks.
+SHARD_LOG = [
+    message(0, "item_0", "INSERT", {"id": "1", "name": "mug"}),
+    message(1, "item_0", "INSERT", {"id": "2", "name": "tea"}),
+    message(2, "item_1", "INSERT", {"id": "3", "name": "pot", "hidden": "x"}),
+    message(3, "item_1", "INSERT", {"id": "4", "name": "jug", "colour": "red"}),
+    message(4, "item_0", "UPDATE", {"id": "1", "name": "mug", "colour": "blue"}, old=[{"colour": None}]),
+    message(5, "item_0", "DELETE", {"id": "2", "name": "tea"}),
+]
+SHARD_CUTS = ([0, 6], [0, 2, 3, 6])
+
+
+def run_cuts(spark, cuts, work):
+    for n, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        work(spark.createDataFrame(SHARD_LOG[low:high], LOG), n)
+
+
+def test_shards_and_late_columns_give_one_target_whatever_the_batches(spark, tmp_path):
+    rules = spark.createDataFrame(
+        [(1, "shop", "item_0", 1, 1, "items", "id", None), (2, "shop", "item_1", 1, 1, "items", "id", "name,colour")], RULE_SCHEMA
+    )
+    for cuts in SHARD_CUTS:
+        work = TypedReplication(spark, f"{tmp_path}/{len(cuts)}", lambda: rules)
+        run_cuts(spark, cuts, work)
+        rows = work.targets()["items"].select("id", "name", "colour").collect()
+        assert sorted(map(tuple, rows)) == [("1", "mug", "blue"), ("3", "pot", None), ("4", "jug", "red")]
+        assert "hidden" not in work.targets()["items"].columns
+
+
+def test_flows_sharing_a_wide_target_keep_each_others_cells(spark, tmp_path):
+    flows = spark.createDataFrame(
+        [(n, "shop", f"item_{n}", "ns:items", f"f{n}", "id", True, "hidden", 2, 0) for n in (0, 1)],
+        "flowId int, databaseName string, tableName string, hbaseTable string, family string, rowKey string, "
+        "uppercaseQualifier boolean, excludeColumns string, status int, mode int",
+    )
+    results = []
+    for cuts in SHARD_CUTS:
+        work = WideReplication(spark, f"{tmp_path}/{len(cuts)}", lambda: flows)
+        run_cuts(spark, cuts, work)
+        results.append(sorted((r.family, r.qualifier, bytes(r.value).decode()) for r in work.cells().collect()))
+    assert results[0] == results[1] == [
+        ("f0", "COLOUR", "blue"), ("f0", "ID", "1"), ("f0", "NAME", "mug"),
+        ("f1", "COLOUR", "red"), ("f1", "ID", "3"), ("f1", "ID", "4"), ("f1", "NAME", "jug"), ("f1", "NAME", "pot"),
+    ]
