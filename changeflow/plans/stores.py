@@ -7,15 +7,21 @@ relations that cover every table at once.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import json
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.casting import strict_integer
+from changeflow.functions.casting import spark_type_of_mysql, strict_integer
 from changeflow.operators import cdc, wide
 from changeflow.plans.basics import ORDER_COLUMNS, orders_of, write_and_read
+from changeflow.plans.cdc_jobs import write_applied
+from changeflow.plans.feeds import replay_from
 from changeflow.session import run_dir
 from changeflow.sources.tables import read_table
 
@@ -226,12 +232,19 @@ def cdc_apply_wide(spark: SparkSession, root: str, flow_id: int = 1) -> DataFram
 
 def snapshot_load_table(source: DataFrame, keys: list[str], buckets: int, table: str) -> DataFrame:
     """Copy ``source`` into catalog table ``table``, key columns first, bucketed
-    by key; an existing table is left untouched and returned as it is."""
+    by key; an existing table is left untouched and returned as it is.
+
+    The number of tasks is the session's number of shuffle partitions, rounded
+    up to a multiple of ``buckets``: then each task's rows belong to one bucket,
+    and each bucket is written by several tasks.
+    """
     spark = source.sparkSession
     if not spark.catalog.tableExists(table):
-        ordered = source.select(*keys, *[c for c in source.columns if c not in keys])
+        key_names = {k.lower() for k in keys}
+        ordered = source.select(*keys, *[c for c in source.columns if c.lower() not in key_names])
+        tasks = buckets * -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
         (
-            ordered.repartition(buckets, *keys)
+            ordered.repartition(tasks, *keys)
             .write.bucketBy(buckets, *keys)
             .option("path", run_dir(spark, table))
             .mode("ignore")
@@ -385,49 +398,105 @@ def pending_outcomes(registry: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_load_pending(spark: SparkSession, root: str) -> DataFrame:
-    """Mark pending tables loaded or failed, and load those whose data is at hand.
+def source_rows(spark: SparkSession, root: str) -> dict[tuple[str, str], DataFrame]:
+    """Rows of the source tables that the data folder supplies."""
+    return {
+        ("trade", "order_info"): orders_of(spark, root),
+        ("account", "wallet"): read_table(spark, root, "wallet"),
+        ("member", "member_info"): read_table(spark, root, "member_info"),
+    }
 
-    Source data is only available here for trade.order_info, which is loaded
-    as ``snapshot_load`` does when it is pending; the other tables' outcomes
-    follow from the catalog alone.
-    """
-    registry = read_table(spark, root, "load_registry")
-    outcome = pending_outcomes(registry, read_table(spark, root, "catalog_columns"))
-    updated = write_and_read(spark, outcome, "load_registry")
-    loadable = updated.where(
-        (F.col("database") == "trade") & (F.col("table") == "order_info") & (F.col("has_transmission") == 1)
-    )
-    if loadable.limit(1).count():
-        snapshot_load(spark, root)
-    return updated
+
+def catalogued(catalog: DataFrame) -> DataFrame:
+    """Per source table, its columns as (ordinal, name, type, is_key) in catalog order."""
+    column = F.struct("ordinal", F.col("column").alias("name"), F.col("data_type").alias("type"), "is_key")
+    source = catalog.where((F.col("system") == "source") & F.col("column").isNotNull())
+    return source.groupBy("database", "table").agg(F.array_sort(F.collect_set(column)).alias("columns"))
 
 
-SNAPSHOT_TIME = "2026-11-01 00:00:00"
+MAPPING = "database string, table string, key_columns string, column_mapping string, target_table string, rows_loaded bigint"
 
 
-def load_catchup_verify(spark: SparkSession, root: str) -> DataFrame:
-    """Register, check, load, catch up and verify trade.order_info.
+def load_pending(
+    registry: DataFrame, catalog: DataFrame, sources: dict[tuple[str, str], DataFrame], place: str, buckets: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Load every pending table into a target of its own.
 
-    Coverage and schema drift come from the catalogs; the snapshot is loaded
-    into a bucketed table; the change log is replayed from the snapshot time
-    onto it; and the caught-up table is compared with the replica by row
-    count and greatest key.
+    Returns the updated registry and one row per loaded table with its key, its
+    column mapping, its target and the target's rows.  A target has the
+    catalogued columns, key first, in ``buckets`` by key; it stays empty when
+    ``sources`` has no rows for the table.  ``place`` tells targets of different
+    source systems apart.  A target that exists is not loaded again.
+
+    The driver sees names and types of the pending tables only.
     """
-    import datetime as dt
+    spark = registry.sparkSession
+    updated = write_and_read(spark, pending_outcomes(registry, catalog), "load_registry")
+    waiting = registry.where(F.col("transmission_flag") & (F.col("has_transmission") == 0)).select("database", "table")
+    loaded = updated.where(F.col("has_transmission") == 1).join(waiting, ["database", "table"], "left_semi")
+    tables = loaded.select("database", "table").distinct().join(catalogued(catalog), ["database", "table"]).collect()
+
+    def load(found) -> tuple:
+        name = (found["database"], found["table"])
+        distinct = {}
+        for c in found["columns"]:
+            distinct.setdefault(c["name"].lower(), c)
+        columns = list(distinct.values())
+        keys = [c["name"] for c in columns if c["is_key"]]
+        fields = [T.StructField(c["name"], spark_type_of_mysql(c["type"] or "")) for c in columns]
+        rows = sources.get(name)
+        if rows is None:
+            rows = spark.createDataFrame([], T.StructType(fields))
+        else:
+            present = {c.lower() for c in rows.columns}
+            missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in fields if f.name.lower() not in present]
+            rows = rows.select("*", *missing).select(*[f.name for f in fields])
+        readable = re.sub(r"[^a-z0-9]+", "_", "_".join(name).lower())
+        target = snapshot_table_name(f"load_{readable}", json.dumps([place, *name]))
+        count = snapshot_load_table(rows, keys, buckets, target).count()
+        names = [c["name"] for c in columns]
+        return (*name, ",".join(keys), ",".join(f"{n}:{n}" for n in names), target, count)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        mappings = list(pool.map(load, tables))
+    return updated, write_and_read(spark, spark.createDataFrame(mappings, MAPPING), "load_mappings")
+
+
+def load_pending_of(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    registry, catalog = read_table(spark, root, "load_registry"), read_table(spark, root, "catalog_columns")
+    return load_pending(registry, catalog, source_rows(spark, root), root)
+
+
+def snapshot_load_pending(spark: SparkSession, root: str) -> DataFrame:
+    """The registry after loading all pending tables, with a reason for each that failed."""
+    return load_pending_of(spark, root)[0]
+
+
+def pending_load_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Key, column mapping, target and row count of each pending table that was loaded."""
+    return load_pending_of(spark, root)[1]
 
-    from changeflow.plans.cdc_jobs import write_applied
-    from changeflow.plans.feeds import replay_from
 
+SNAPSHOT_TIME = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+
+
+def load_catchup_verify(spark: SparkSession, root: str, snapshot_time: dt.datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Check, load, catch up and verify the source tables; one row for each.
+
+    Coverage and schema drift come from the catalogs, and pending tables are
+    loaded.  For trade.order_info, which has a replica, the change log is also
+    replayed from ``snapshot_time`` onto its snapshot, and the result compared
+    with the replica by row count and greatest key.
+    """
+    registry, mappings = load_pending_of(spark, root)
     catalog = read_table(spark, root, "catalog_columns")
-    checks = coverage(catalog, read_table(spark, root, "load_registry")).join(
+    checks = coverage(catalog, registry).join(
         drift(catalog).select("database", "table", F.col("status").alias("drift")), ["database", "table"], "left"
     )
     source = orders_of(spark, root)
     name = snapshot_table_name("ods_trade_order_info_catchup", root)
     snapshot = snapshot_load_table(source, ["order_id"], 8, name).select(*ORDER_COLUMNS)
-    start = dt.datetime.fromisoformat(SNAPSHOT_TIME).replace(tzinfo=dt.timezone.utc)
-    log = replay_from(read_table(spark, root, "binlog_messages"), start)
+    log = replay_from(read_table(spark, root, "binlog_messages"), snapshot_time)
     changes = cdc.route(cdc.explode_rows(cdc.decode_envelopes(log)), read_table(spark, root, "sync_rules"))
     changes = changes.where(F.col("target") == "ods_trade_order_info")
     path = run_dir(spark, "caught_up")
@@ -444,7 +513,8 @@ def load_catchup_verify(spark: SparkSession, root: str) -> DataFrame:
         "replica_max",
         "equal",
     )
-    return checks.join(counts, ["database", "table"])
+    loads = mappings.select("database", "table", F.col("rows_loaded").alias("newly_loaded_rows"))
+    return checks.join(loads, ["database", "table"], "left").join(counts, ["database", "table"], "left")
 
 
 def row_differences(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:

@@ -34,6 +34,34 @@ def test_pending_tables_are_marked_by_catalog(spark):
     assert out["off"] == (0, None) and out["done"] == (1, None)
 
 
+def test_pending_tables_are_loaded_into_targets_of_their_own(spark):
+    registry = spark.createDataFrame(
+        [("a_b", "c", True, 0, None), ("a", "b_c", True, 0, None), ("a", "keyless", True, 0, None), ("a", "done", True, 1, None)],
+        "database string, table string, transmission_flag boolean, has_transmission int, structural_differences string",
+    )
+    catalog = spark.createDataFrame(
+        [("source", "a_b", "c", "v", "varchar", 1, False), ("source", "a_b", "c", "ID", "bigint", 2, True),
+         ("source", "a", "b_c", "k2", "int", 2, True), ("source", "a", "b_c", "k1", "decimal", 1, True),
+         ("source", "a", "keyless", "v", "int", 1, False), ("source", "a", "done", "id", "int", 1, True)],
+        "system string, database string, table string, column string, data_type string, ordinal int, is_key boolean",
+    )
+    rows = {("a_b", "c"): spark.createDataFrame([(7, "x"), (8, None)], "id bigint, v string")}
+    updated, mappings = stores.load_pending(registry, catalog, rows, "made up")
+    found = {(r["database"], r["table"]): r for r in mappings.collect()}
+    assert {k: (r["key_columns"], r["column_mapping"], r["rows_loaded"]) for k, r in found.items()} == {
+        ("a_b", "c"): ("ID", "v:v,ID:ID", 2),
+        ("a", "b_c"): ("k1,k2", "k1:k1,k2:k2", 0),
+    }
+    assert found["a_b", "c"]["target_table"] != found["a", "b_c"]["target_table"]
+    target = spark.table(found["a_b", "c"]["target_table"])
+    assert target.columns == ["ID", "v"] and sorted(map(tuple, target.collect())) == [(7, "x"), (8, None)]
+    again, none = stores.load_pending(updated, catalog, {}, "made up")
+    assert none.count() == 0 and target.count() == 2
+    assert sorted(map(tuple, again.select("table", "has_transmission").collect())) == [
+        ("b_c", 1), ("c", 1), ("done", 1), ("keyless", 2)
+    ]
+
+
 def test_last_line_of_a_side_file_wins(spark, tmp_path):
     (tmp_path / "a.txt").write_text("1,one\n 2 ,two, too\nno comma\nx,y\n1,uno\n")
     (tmp_path / "b.txt").write_text("1,eins\n")
