@@ -39,7 +39,8 @@ class PieceCache:
         self.clear()
 
     def clear(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.keys = np.zeros(0, dtype=np.uint64)  # in ascending order, each with its slot
+        self.slots = np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(1 << 16, dtype=np.int32)
         self.used = 0
         self.first = np.zeros(0, dtype=np.int64)
@@ -58,7 +59,11 @@ class PieceCache:
         codes, keys = pd.factorize(piece_keys(data, start, end))
         if len(self.slots) + len(keys) > self.most:
             self.clear()
-        slots = np.fromiter((self.slots.get(key, -1) for key in keys.tolist()), dtype=np.int64, count=len(keys))
+        near = np.searchsorted(self.keys, keys)
+        known = np.flatnonzero(near < len(self.keys))
+        known = known[self.keys[near[known]] == keys[known]]
+        slots = np.full(len(keys), -1, dtype=np.int64)
+        slots[known] = self.slots[near[known]]
         fresh = np.flatnonzero(slots < 0)
         if len(fresh):
             sample = np.empty(len(keys), dtype=np.int64)
@@ -72,7 +77,10 @@ class PieceCache:
         return self.ids[ranges(self.first[slots][codes], counts)], counts
 
     def add(self, keys: np.ndarray, ids: np.ndarray, count: np.ndarray) -> None:
-        self.slots.update(zip(keys.tolist(), range(len(self.slots), len(self.slots) + len(keys)), strict=True))
+        order = np.argsort(keys)
+        places = np.searchsorted(self.keys, keys[order])
+        self.slots = np.insert(self.slots, places, len(self.slots) + order)
+        self.keys = np.insert(self.keys, places, keys[order])
         self.first = np.concatenate([self.first, self.used + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
         while self.used + len(ids) > len(self.ids):
