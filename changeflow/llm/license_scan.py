@@ -11,6 +11,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.llm import words as w
 from changeflow.llm.batches import map_texts
-from changeflow.llm.license_texts import LICENSES
+from changeflow.llm.license_texts import LICENSES, TELLING
 from changeflow.sources.tables import read_table
 
-# Words too frequent to hint at a licence; they count in the alignment all the same.
-FREQUENT = frozenset("a all an and any are as at be by for from in is it no not of on or that the this to with you".split())
+# Words that, put into a notice, make it the notice of another licence.
+CHANGING = (
+    "nc nd sa non noncommercial commercial sharealike share alike noderivs noderivatives derivative lesser library affero documentation"
+)
 FOUND = "licenses array<struct<name:string,coverage:double,first_word:int,n_words:int>>"
 
 
@@ -76,81 +80,129 @@ def longest_ordered(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+class Template(NamedTuple):
+    """A template as word numbers: the words that must align, how often each word occurs, and how many must align."""
+
+    name: str
+    words: list[int]
+    telling: frozenset[int]
+    times: np.ndarray
+    least: int
+
+    def held(self, text: np.ndarray, size: int) -> np.ndarray:
+        """For each place of a text, how many template words the ``size`` words from there on hold in any order."""
+        at = np.flatnonzero(self.times[text])
+        at = at[np.argsort(text[at], kind="stable")]
+        word, index = text[at], np.arange(len(at))
+        # A word counts unless the window has as many of its kind before it as the template has in all.
+        earlier = index - self.times[word]
+        full = (earlier >= 0) & (word[earlier] == word)
+        first = np.maximum(np.where(full, at[earlier] + 1, 0), at - size + 1)
+        change = np.bincount(np.maximum(first, 0), minlength=len(text) + 1) - np.bincount(at + 1, minlength=len(text) + 1)
+        return np.cumsum(change)[:-1]
+
+    def find(self, text: np.ndarray, changing: frozenset[int]) -> Iterator[tuple[int, int, int]]:
+        """First word, end and number of aligned words of each place where the template is found."""
+        size, after = len(self.words) + len(self.words) // 3 + 2, 0
+        held = self.held(text, size)
+        likely = np.flatnonzero(held >= self.least)
+        while (k := int(np.searchsorted(likely, after))) < len(likely):
+            near = likely[k : np.searchsorted(likely, likely[k] + size - self.least, side="right")]
+            best = near[held[near] == held[near].max()]
+            windows = [(begin, align(text[begin : begin + size].tolist(), self.words)) for begin in {int(best[0]), int(best[-1])}]
+            begin, matched = max(windows, key=lambda x: (len(x[1]), -x[0]))
+            if len(matched) >= self.least and self.is_meant(text[begin:], matched, changing):
+                low, after = begin + matched[0][0], begin + matched[-1][0] + 1
+                yield low, after, len(matched)
+            else:  # a window has room for a third more words, so small steps miss nothing
+                after = int(best[-1]) + 1 + len(self.words) // 16
+
+    def is_meant(self, text: np.ndarray, matched: list[tuple[int, int]], changing: frozenset[int]) -> bool:
+        """Whether all telling words align, and no word between them changes which licence is meant."""
+        if not self.telling:
+            return True
+        places = {i for i, _ in matched}
+        between = {int(text[i]) for i in range(matched[0][0], matched[-1][0]) if i not in places}
+        return self.telling <= {self.words[j] for _, j in matched} and not between & changing
+
+
 class Templates:
-    """Templates as word numbers, with what a text window must hold to be worth aligning."""
+    """Templates over one numbering of their words."""
 
-    def __init__(self, texts: Mapping[str, str], coverage: float):
-        self.names, self.words, self.window, self.hints, self.least = [], [], [], [], []
+    def __init__(self, texts: Mapping[str, str], telling: Mapping[str, str], coverage: float):
         numbers: dict[int, int] = {}
-        for name, text in texts.items():
+
+        def numbered(text: str) -> list[int]:
             block = next(w.text_blocks(pa.array([text])))
             data = w.lower_ascii(block.data)
             found = w.find_words(data, block.offsets, w.NOT_ALPHANUMERIC)
-            if not len(found.start):
-                continue
-            spoken = [data[a:b].tobytes().decode() for a, b in zip(found.start, found.end, strict=True)]
-            own = [numbers.setdefault(x, len(numbers)) for x in w.hash_spans(data, found.start, found.end).tolist()]
-            missing = int((1 - coverage) * len(own) + 1e-9)
-            self.names.append(name)
-            self.words.append(own)
-            self.window.append(len(own) + len(own) // 3 + 2)
-            self.hints.append({number for number, word in zip(own, spoken, strict=True) if word not in FREQUENT} or set(own))
-            self.least.append(max(sum(number in self.hints[-1] for number in own) - missing, 1))
-        self.coverage = coverage
-        known = np.array(sorted(numbers), dtype=np.uint64)
-        self.known = known
-        self.number = np.array([numbers[x] for x in known.tolist()], dtype=np.int32)
-        self.is_hint = np.zeros((len(self.names), len(numbers) + 1), dtype=bool)
-        for row, hints in enumerate(self.hints):
-            self.is_hint[row, list(hints)] = True
+            return [numbers.setdefault(x, len(numbers)) for x in w.hash_spans(data, found.start, found.end).tolist()]
+
+        self.changing = frozenset(numbered(CHANGING))
+        parts = [(name, numbered(text), frozenset(numbered(telling.get(name, "")))) for name, text in texts.items()]
+        self.templates = []
+        for name, own, needed in parts:
+            if own:
+                times = np.bincount(own, minlength=len(numbers) + 1)  # the last stands for all other words
+                self.templates.append(Template(name, own, needed, times, max(ceil(coverage * len(own) - 1e-9), 1)))
+        self.known = np.array(sorted(numbers), dtype=np.uint64)
+        self.number = np.array([numbers[x] for x in self.known.tolist()], dtype=np.int64)
 
     def numbers_of(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, or -1."""
-        if not len(self.known):
-            return np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return np.where(self.known[at] == hashes, self.number[at], -1)
 
     def scan(self, numbers: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, dict]]:
-        """Texts and the licences found in them; ``first`` has the first word of each text."""
-        for row, (name, template) in enumerate(zip(self.names, self.words, strict=True)):
-            hint = np.concatenate([[0], np.cumsum(self.is_hint[row][numbers])])
-            size, total = self.window[row], Counter(template)
-            starts = np.flatnonzero(self.is_hint[row][numbers])
-            within = hint[np.minimum(starts + size, len(numbers))] - hint[starts]
-            after = 0
-            for start in starts[within >= self.least[row]].tolist():
-                text = int(np.searchsorted(first, start, side="right")) - 1
-                # The window may begin with template words before the first telling one.
-                begin = max(start - size // 3, int(first[text]), after)
-                window = numbers[begin : min(start + size, int(first[text + 1]))].tolist()
-                held = Counter(window)
-                if start < after or sum(min(held[word], n) for word, n in total.items()) < self.coverage * len(template):
-                    continue
-                matched = align(window, template)
-                if len(matched) >= self.coverage * len(template) - 1e-9:
-                    low, high = begin + matched[0][0], begin + matched[-1][0] + 1
-                    yield text, {
-                        "name": name,
-                        "coverage": len(matched) / len(template),
-                        "first_word": low - int(first[text]),
-                        "n_words": high - low,
-                    }
-                    after = high
+        """Texts and the licences found in them; ``first`` has the first word of each text.
+
+        Where templates overlap, the one with the most aligned words counts.
+        """
+        order = np.argsort(numbers, kind="stable")
+        starts = np.searchsorted(numbers[order], np.arange(len(self.number) + 1))
+        row_of = np.repeat(np.arange(len(first) - 1), np.diff(first))[order]
+        found: dict[int, list] = {}
+        for template in self.templates:
+            if template.telling:
+                having = [row_of[starts[word] : starts[word + 1]] for word in template.telling]
+                having.sort(key=len)
+                rows = np.unique(having[0])
+                for other in having[1:]:
+                    rows = rows[np.isin(rows, other)] if len(rows) else rows
+            else:
+                total = np.concatenate([[0], np.cumsum(template.times[numbers] > 0)])[first]
+                rows = np.flatnonzero(np.diff(total) >= template.least)
+            for row in rows.tolist():
+                for low, high, aligned in template.find(numbers[first[row] : first[row + 1]], self.changing):
+                    found.setdefault(row, []).append((-aligned, -aligned / len(template.words), template.name, low, high))
+        for row, places in found.items():
+            taken: list[tuple[int, int]] = []
+            for aligned, coverage, name, low, high in sorted(places):
+                if all(high <= a or b <= low for a, b in taken):
+                    taken.append((low, high))
+                    yield row, {"name": name, "coverage": -coverage, "first_word": low, "n_words": high - low}
 
 
 def find_licenses(
-    docs: DataFrame, licenses: Mapping[str, str] = LICENSES, coverage: float = 0.8, text: str = "text", keep: list[str] | None = None
+    docs: DataFrame,
+    licenses: Mapping[str, str] = LICENSES,
+    coverage: float = 0.8,
+    text: str = "text",
+    keep: list[str] | None = None,
+    telling: Mapping[str, str] = TELLING,
 ) -> DataFrame:
     """Add ``licenses``: every place where at least the share ``coverage`` of a template's words aligns.
 
+    Templates named in ``telling`` are only found where all the words given there
+    align, so a notice is not taken for that of another licence or version.  Of
+    templates that overlap in a text, the one with the most aligned words counts.
     Each has the template's name, its coverage, the place of its first word and
     its length in words; they are sorted by place.  Words are runs of ASCII
     letters, digits and non-ASCII characters, with A-Z as a-z.  Null and empty texts
     have no licences, and templates without words find nothing.  An existing
     column with the name is replaced.
     """
-    templates = docs.sparkSession.sparkContext.broadcast(Templates(licenses, coverage))
+    templates = docs.sparkSession.sparkContext.broadcast(Templates(licenses, telling, coverage))
 
     def run(texts: pa.Array) -> list[pa.Array]:
         found: list[list[dict]] = []

@@ -221,6 +221,20 @@ def test_licences_are_found_with_changes(spark):
     assert found[0].first_word == 2
 
 
+def test_notices_are_told_apart(spark):
+    expected = {
+        "Released under the BSD License.": "BSD notice",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 notice",
+        "Licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1 title",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0 notice",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0 notice",
+        "Licensed under CC BY 9.0.": None,
+    }
+    expected |= {f"Some words. {LICENSES[name]}": name for name in ("Apache-2.0", "AGPL-3.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "Unlicense")}
+    found = license_scan.find_licenses(spark.createDataFrame([(text,) for text in expected], "text string")).collect()
+    assert {r.text: [x.name for x in r.licenses] for r in found} == {text: [name] if name else [] for text, name in expected.items()}
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     day = "timestamp'2026-0{}-01'".format
     lists = [f"('l', 'bad.example', {day(2)}, true)", f"('l', 'bad.example', {day(6)}, false)", f"('p', 'ok.example/x', {day(3)}, true)"]
