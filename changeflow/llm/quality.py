@@ -1,8 +1,8 @@
 """Rule-based text quality, with boilerplate lines found across documents.
 
-A line that a large share of a host's documents contain is boilerplate: a menu,
-a notice, a footer.  Documents that keep too few words without such lines are
-rejected, besides those that fail the rules on the single text.
+A line that many documents of a host contain is boilerplate: a menu, a notice, a
+footer.  Documents that keep too few words without such lines are rejected,
+besides those that fail the rules on the single text.
 """
 
 from __future__ import annotations
@@ -73,21 +73,45 @@ def lines_of(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
-def common_lines(docs: DataFrame, host: str, text: str, share: float, least: int) -> DataFrame:
-    """For each ``host``, the keys of lines in at least ``share`` of its different texts, and in ``least`` of them.
+def find_common_lines(docs: DataFrame, host: str, text: str, least: int) -> DataFrame:
+    """``_key`` of every text that loses lines, and ``_common``, the keys of these lines.
 
-    Equal texts count once, so the copies of a document do not make its lines
-    common.  A host has at most 1/share times as many common lines as its
-    documents have lines on average, so its list is short.
+    A line is common in ``least`` of a host's different texts.  Equal texts count
+    once, so the copies of a document do not make its lines common.
     """
-    texts = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"))
-    texts = texts.withColumn("copy", F.xxhash64("text"))
-    keyed = texts.select("host", "copy", F.array_distinct(F.transform(lines_of(F.col("text")), line_key)).alias("lines"))
-    lines = keyed.select("host", "copy", F.explode("lines").alias("line")).distinct()
-    counted = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    sizes = texts.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    common = counted.join(sizes, "host").where(F.col("n") >= share * F.col("texts"))
-    return common.groupBy("host").agg(F.collect_list("line").alias("common"))
+    keys = F.array_distinct(F.transform(lines_of(F.col(text)), line_key))
+    lines = docs.select(text_key(host, text).alias("copy"), host_of(host).alias("host"), F.explode(keys).alias("line"))
+    lines = lines.select("copy", "line", F.xxhash64("host", "line").alias("place")).distinct()
+    common = lines.groupBy("place").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    # Hashed again, the keys are dealt anew, and a frequent line or text can be split over tasks.
+    common = common.select(F.xxhash64("place").alias("at"))
+    lost = lines.withColumn("at", F.xxhash64("place")).join(common, "at")
+    return lost.groupBy("copy").agg(F.collect_list("line").alias("_common")).select(F.xxhash64("copy").alias("_key"), "_common")
+
+
+def host_of(host: str) -> Column:
+    return F.coalesce(F.col(host).cast("string"), F.lit(""))
+
+
+def text_key(host: str, text: str) -> Column:
+    return F.xxhash64(host_of(host), F.coalesce(F.col(text), F.lit("")))
+
+
+def strip_common_lines(docs: DataFrame, host: str = "source", text: str = "text", least: int = 20) -> DataFrame:
+    """Add ``_rest``, the text without its host's common lines (see ``find_common_lines``)."""
+    common = find_common_lines(docs, host, text, least)
+    marked = docs.withColumn("_key", F.xxhash64(text_key(host, text))).join(common, "_key", "left")
+    rest = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_common", line_key(line)))
+    rest = F.when(F.col("_common").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n"))
+    return marked.withColumn("_rest", rest).drop("_key", "_common")
+
+
+def is_rejected(n_words: Column, n_repeated: Column, fewest_words: int, most_repeated: int) -> Column:
+    return (n_words < fewest_words) | (100 * n_repeated > most_repeated * n_words)
+
+
+def count_words(text: Column) -> Column:
+    return F.size(words_of(F.coalesce(text, F.lit(""))))
 
 
 def judge_documents(
@@ -95,7 +119,6 @@ def judge_documents(
     host: str = "source",
     doc_id: str = "doc_id",
     text: str = "text",
-    share: float = 0.1,
     least: int = 20,
     fewest_words: int = 10,
     most_repeated: int = 20,
@@ -105,39 +128,29 @@ def judge_documents(
     ``base_failed`` holds for texts with fewer than ``fewest_words`` words, or
     with more than ``most_repeated`` percent of them in repeated runs.  A
     document is kept if it passes and has at least ``fewest_words`` words
-    outside its host's common lines (see ``common_lines``).
+    outside its host's common lines, those in ``least`` or more of its texts.
 
     Null and empty texts have no words and fail.  Documents with a null host
     form a host of their own.  Rows are judged one by one, repeated ids too.
     """
-    line = F.transform(
-        lines_of(F.col("text")),
-        lambda x: F.struct(line_key(x).alias("key"), F.size(words_of(x)).alias("n")),
+    content = F.coalesce(F.col(text), F.lit(""))
+    measures = bind(
+        words_of(content),
+        lambda words: F.struct(
+            F.size(words).alias("n_words"),
+            F.length(F.array_join(words, "")).alias("word_chars"),
+            repeated_words(words).alias("n_repeat_words"),
+        ),
     )
-    measured = docs.select(
+    judged = strip_common_lines(docs, host, text, least).select(
         F.col(doc_id).alias("doc_id"),
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
-    ).select(
-        "doc_id",
-        "host",
-        bind(
-            words_of(F.col("text")),
-            lambda words: F.struct(
-                F.size(words).alias("n_words"),
-                F.length(F.array_join(words, "")).alias("word_chars"),
-                repeated_words(words).alias("n_repeat_words"),
-            ),
-        ).alias("m"),
-        F.regexp_count("text", F.lit(SYMBOL)).alias("n_symbols"),
-        bind(lines_of(F.col("text")), lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
-        line.alias("lines"),
+        measures.alias("m"),
+        F.regexp_count(content, F.lit(SYMBOL)).alias("n_symbols"),
+        bind(lines_of(content), lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
+        count_words(F.col("_rest")).alias("n_left"),
     )
-    judged = measured.join(common_lines(docs, host, text, share, least), "host", "left")
-    lost = F.filter("lines", lambda x: F.array_contains("common", x["key"]))
-    lost = F.when(F.col("common").isNull(), 0).otherwise(F.aggregate(lost, F.lit(0), lambda n, x: n + x["n"]))
     n_words = F.col("m.n_words")
-    failed = (n_words < fewest_words) | (100 * F.col("m.n_repeat_words") > most_repeated * n_words)
+    failed = is_rejected(n_words, F.col("m.n_repeat_words"), fewest_words, most_repeated)
     return judged.select(
         "doc_id",
         n_words.cast("long").alias("n_words"),
@@ -146,15 +159,19 @@ def judge_documents(
         F.col("n_dup_lines").cast("long").alias("n_dup_lines"),
         F.col("m.n_repeat_words").cast("long").alias("n_repeat_words"),
         failed.alias("base_failed"),
-        (~failed & (n_words - lost >= fewest_words)).alias("kept"),
-        lost.cast("long").alias("n_common_words"),
+        (~failed & (F.col("n_left") >= fewest_words)).alias("kept"),
+        (n_words - F.col("n_left")).cast("long").alias("n_common_words"),
     )
 
 
-def drop_rejected(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The documents without those whose id was rejected."""
-    gone = judge_documents(docs, doc_id=doc_id, **options).where("not kept").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone.distinct(), F.col(doc_id).eqNullSafe(F.col("_gone")), "left_anti").select(docs.columns)
+def keep_good(
+    docs: DataFrame, host: str = "source", text: str = "text", least: int = 20, fewest_words: int = 10, most_repeated: int = 20
+) -> DataFrame:
+    """The documents that ``judge_documents`` keeps."""
+    repeated = bind(words_of(F.col(text)), lambda words: is_rejected(F.size(words), repeated_words(words), fewest_words, most_repeated))
+    good = strip_common_lines(docs.where(F.col(text).isNotNull()), host, text, least)
+    good = good.where((count_words(F.col("_rest")) >= fewest_words) & ~repeated)
+    return good.select(docs.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
