@@ -77,15 +77,16 @@ def find_common_lines(docs: DataFrame, host: str, text: str, least: int) -> Data
     """``_key`` of every text that loses lines, and ``_common``, the keys of these lines.
 
     A line is common in ``least`` of a host's different texts.  Equal texts count
-    once, so the copies of a document do not make its lines common.
+    once, so the copies of a document do not make its lines common.  One text of
+    each host keeps the line, so of texts that differ little one stays whole.
     """
     keys = F.array_distinct(F.transform(lines_of(F.col(text)), line_key))
     lines = docs.select(text_key(host, text).alias("copy"), host_of(host).alias("host"), F.explode(keys).alias("line"))
     lines = lines.select("copy", "line", F.xxhash64("host", "line").alias("place")).distinct()
-    common = lines.groupBy("place").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    common = lines.groupBy("place").agg(F.count("*").alias("n"), F.min("copy").alias("holder")).where(F.col("n") >= least)
     # Hashed again, the keys are dealt anew, and a frequent line or text can be split over tasks.
-    common = common.select(F.xxhash64("place").alias("at"))
-    lost = lines.withColumn("at", F.xxhash64("place")).join(common, "at")
+    common = common.select(F.xxhash64("place").alias("at"), "holder")
+    lost = lines.withColumn("at", F.xxhash64("place")).join(common, "at").where("copy != holder")
     return lost.groupBy("copy").agg(F.collect_list("line").alias("_common")).select(F.xxhash64("copy").alias("_key"), "_common")
 
 

@@ -166,10 +166,16 @@ def test_common_lines_do_not_depend_on_the_size_of_the_host(spark):
     rows = [(i, f"story {i} " + " ".join(f"w{i}x{k}" for k in range(12)) + ("\nall the news of the day" if i < 25 else ""), "a") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
     judged = quality.judge_documents(docs).where("n_common_words > 0").collect()
-    assert len(judged) == 25 and all(r.n_common_words == 6 for r in judged)
+    assert len(judged) == 24 and all(r.n_common_words == 6 for r in judged)
     assert quality.keep_good(docs).count() == 400
 
 
+def test_one_of_many_near_copies_is_kept(spark):
+    body = "\n".join(" ".join(f"word{i}x{k}" for k in range(12)) for i in range(5))
+    docs = spark.createDataFrame([(i, f"{body}\ncopy number {i}", "a") for i in range(40)], "doc_id int, text string, source string")
+    assert [r.text.count("\n") for r in quality.keep_good(docs).collect()] == [5]
+
+
 def test_state_model_equals_all_paths():
     rng = np.random.default_rng(0)
     model = hmm.Parameters(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3).T)
