@@ -1,7 +1,7 @@
 """Rule-based text quality, with boilerplate lines found across documents.
 
 A line that many documents of a host contain is boilerplate: a menu, a notice, a
-footer.  Documents that keep too few words without such lines are rejected,
+footer.  Such lines are removed.  Documents that keep too few words are rejected,
 besides those that fail the rules on the single text.
 """
 
@@ -130,6 +130,7 @@ def judge_documents(
     with more than ``most_repeated`` percent of them in repeated runs.  A
     document is kept if it passes and has at least ``fewest_words`` words
     outside its host's common lines, those in ``least`` or more of its texts.
+    ``text`` is the text without these lines.
 
     Null and empty texts have no words and fail.  Documents with a null host
     form a host of their own.  Rows are judged one by one, repeated ids too.
@@ -149,6 +150,7 @@ def judge_documents(
         F.regexp_count(content, F.lit(SYMBOL)).alias("n_symbols"),
         bind(lines_of(content), lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
         count_words(F.col("_rest")).alias("n_left"),
+        F.col("_rest").alias("text"),
     )
     n_words = F.col("m.n_words")
     failed = is_rejected(n_words, F.col("m.n_repeat_words"), fewest_words, most_repeated)
@@ -162,19 +164,20 @@ def judge_documents(
         failed.alias("base_failed"),
         (~failed & (F.col("n_left") >= fewest_words)).alias("kept"),
         (n_words - F.col("n_left")).cast("long").alias("n_common_words"),
+        "text",
     )
 
 
 def keep_good(
     docs: DataFrame, host: str = "source", text: str = "text", least: int = 20, fewest_words: int = 10, most_repeated: int = 20
 ) -> DataFrame:
-    """The documents that ``judge_documents`` keeps."""
+    """The documents that ``judge_documents`` keeps, with their texts without common lines."""
     repeated = bind(words_of(F.col(text)), lambda words: is_rejected(F.size(words), repeated_words(words), fewest_words, most_repeated))
     good = strip_common_lines(docs.where(F.col(text).isNotNull()), host, text, least)
     good = good.where((count_words(F.col("_rest")) >= fewest_words) & ~repeated)
-    return good.select(docs.columns)
+    return good.withColumn(text, F.col("_rest")).select(docs.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality measures and the verdict for every document."""
+    """Quality measures, the verdict and the text without common lines for every document."""
     return judge_documents(read_table(spark, root, "documents"))

@@ -166,8 +166,9 @@ def test_common_lines_do_not_depend_on_the_size_of_the_host(spark):
     rows = [(i, f"story {i} " + " ".join(f"w{i}x{k}" for k in range(12)) + ("\nall the news of the day" if i < 25 else ""), "a") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
     judged = quality.judge_documents(docs).where("n_common_words > 0").collect()
-    assert len(judged) == 24 and all(r.n_common_words == 6 for r in judged)
-    assert quality.keep_good(docs).count() == 400
+    assert len(judged) == 24 and all(r.n_common_words == 6 and r.text == rows[r.doc_id][1].split("\n")[0] for r in judged)
+    kept = {r.doc_id: r.text for r in quality.keep_good(docs).collect()}
+    assert len(kept) == 400 and sum("news" in text for text in kept.values()) == 1
 
 
 def test_one_of_many_near_copies_is_kept(spark):
