@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,35 +42,42 @@ CLOSED_BY = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
-# Elements, roles and words of class and id that mark parts beside the article.
+# Elements, roles, and classes and ids that mark parts beside the article.
 ASIDE_TAGS = frozenset("head nav footer aside form button select menu dialog template svg object canvas".split()) | RAW
 ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form menu menubar".split())
-ASIDE_WORDS = re.compile(
-    r"\b(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|comments?|comment-?list|disqus|repl(?:y|ies)|cookies?|consent|"
-    r"gdpr|notices?|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|related|popup|modal|newsletter|subscribe|"
-    r"signup|login|footer|masthead|pagination|pager|skip)\b",
-    re.I,
+ASIDE_NAMES = re.compile(
+    r"(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|cookie|social|post|article|user|nav|footer|header)-)?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|comments?|comment-?list|disqus|repl(?:y|ies)|cookies?|consent|gdpr|"
+    r"notices?|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|related|popup|modal|newsletter|subscribe|signup|login|"
+    r"footer|masthead|pagination|pager|skip)"
+    r"(?:-(?:area|bar|block|box|buttons?|container|content|form|inner|items?|links?|list|menu|notice|posts?|section|widget|wrapper|\d+))?"
 )
-MARKS = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 
 class Text(NamedTuple):
-    """A piece of text: the number of its block, its tag path, and whether the path is marked as beside the article."""
+    """A piece of text: the number of its block, its tag path, and whether the path is marked as beside the article.
+
+    ``within`` has the block elements around it, from the root, as names and numbers.
+    """
 
     block: int
     path: str
     aside: bool
     text: str
+    within: tuple[tuple[str, int], ...]
 
 
 def is_aside(tag: str, attributes: str, within_article: bool) -> bool:
     if tag in ASIDE_TAGS or (tag == "header" and not within_article):
         return True
-    for name, value in MARKS.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").strip().lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if (name == "role" and value in ASIDE_ROLES) or (name in ("class", "id") and ASIDE_WORDS.search(value.replace("_", "-"))):
+        if (name == "role" and value in ASIDE_ROLES) or (
+            name in ("class", "id") and any(map(ASIDE_NAMES.fullmatch, value.replace("_", "-").split()))
+        ):
             return tag not in ("html", "body", "main", "article")
     return False
 
@@ -77,7 +85,7 @@ def is_aside(tag: str, attributes: str, within_article: bool) -> bool:
 def page_texts(html: str) -> list[Text]:
     """The texts of a page in order, with open elements closed as browsers do."""
     texts: list[Text] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack: list[tuple[str, str, bool, tuple[tuple[str, int], ...]]] = [("", "", False, ())]
     block, at = 0, 0
 
     def close(names: set[str], limits: set[str] | frozenset[str] = frozenset()) -> None:
@@ -92,7 +100,7 @@ def page_texts(html: str) -> list[Text]:
         found = TAG.search(html, at)
         end = found.start() if found else len(html)
         if end > at:
-            texts.append(Text(block, stack[-1][1], stack[-1][2], unescape(html[at:end])))
+            texts.append(Text(block, stack[-1][1], stack[-1][2], unescape(html[at:end]), stack[-1][3]))
         if not found:
             break
         at = found.end()
@@ -100,7 +108,7 @@ def page_texts(html: str) -> list[Text]:
         if not tag:
             continue
         if tag == "br":
-            texts.append(Text(block, stack[-1][1], stack[-1][2], " "))
+            texts.append(Text(block, stack[-1][1], stack[-1][2], " ", stack[-1][3]))
         if tag not in INLINE:
             block += 1
             if not found[1]:
@@ -116,10 +124,10 @@ def page_texts(html: str) -> list[Text]:
             ending = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = ending.end() if ending else len(html)
             continue
-        _, path, aside = stack[-1]
-        aside = aside or is_aside(tag, found[3], any(name in ("article", "main") for name, _, _ in stack))
+        _, path, aside, within = stack[-1]
+        aside = aside or is_aside(tag, found[3], any(name in ("article", "main") for name, *_ in stack))
         if not found[3].rstrip().endswith("/"):
-            stack.append((tag, f"{path}/{tag}", aside))
+            stack.append((tag, f"{path}/{tag}", aside, within if tag in INLINE else (*within, (tag, block))))
     return texts
 
 
@@ -140,8 +148,17 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(padded, kernel, "valid") / np.convolve(weights, kernel, "valid")
 
 
+def in_one_article(a: Text, b: Text) -> bool:
+    """Whether two texts share an article element, or one of them stands directly in the element that holds both."""
+    shared = [x for x, y in zip(a.within, b.within, strict=False) if x == y]
+    return len(shared) >= min(len(a.within), len(b.within)) - 1 or any(name == "article" for name, _ in shared)
+
+
 def main_text(html: str | None, threshold: float = 0.1) -> str:
-    """The blocks of a page whose fused tag-path ratio reaches ``threshold`` times the mean of its letters."""
+    """The blocks of a page whose fused tag-path ratio reaches ``threshold`` times the mean of its letters.
+
+    Short blocks between two of them, such as list items and table cells, belong to the text if both are in one article.
+    """
     texts = [text for text in page_texts(html or "") if not text.aside]
     length, signs, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for text in texts:
@@ -162,13 +179,19 @@ def main_text(html: str | None, threshold: float = 0.1) -> str:
 
     def ratios(totals: dict[str, int]) -> np.ndarray:
         shares = [sum(len(text.text) * totals[text.path] / count[text.path] for text in block) for block in full]
-        return smooth(np.log1p(np.array(shares) / sizes))
+        return np.log1p(np.array(shares) / sizes)
 
-    fused = ratios(length) * (1 + ratios(signs))
+    long, punctuated = ratios(length), ratios(signs)
+    fused = smooth(long) * (1 + smooth(punctuated))
     for i in range(len(full) - 2, -1, -1):
         if HEADING.search(full[i][0].path):  # a heading belongs to what follows it
             fused[i] = max(fused[i], fused[i + 1])
-    chosen = fused >= threshold * np.average(fused, weights=sizes)
+    least = threshold * np.average(fused, weights=sizes)
+    chosen = fused >= least
+    sure = chosen & (long * (1 + punctuated) >= least)  # not only by their neighbours
+    for before, after in pairwise(np.flatnonzero(sure).tolist()):
+        if after > before + 1 and in_one_article(full[before][0], full[after][0]):
+            chosen[before:after] = True
     lines = (" ".join("".join(text.text for text in block).split()) for block, keep in zip(full, chosen, strict=True) if keep)
     return "\n".join(lines)
 

@@ -228,6 +228,24 @@ def test_main_text():
     assert main_text(None) == main_text("<nav>Menu") == ""
 
 
+def test_main_text_of_styled_wrappers():
+    body = "<p>The first sentence, which is long enough. The second one follows.</p>"
+    for attributes in ('style="overflow:hidden"', 'class="has-sidebar no-comments"', 'id="share-enabled"', 'data-x="class=menu"'):
+        assert main_text(f"<body><div {attributes}>{body}</div></body>").startswith("The first")
+    for attributes in ("hidden", 'class="wide sidebar"', "id=comments", 'class="share-buttons"'):
+        assert main_text(f"<body><div {attributes}>{body}</div></body>") == ""
+
+
+def test_short_items_within_an_article_are_kept():
+    long = "<p>" + "A long sentence, with a comma, and more; then another. " * 40 + "</p>"
+    items = [f"i{k}" for k in range(9)]
+    listed = "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    lines = main_text(f"<body><div>{long}{listed}{long}</div></body>").split("\n")
+    assert lines[1:-1] == items
+    apart = main_text(f"<body><div>{long}</div>{listed}<div>{long}</div></body>").split("\n")
+    assert "i4" not in apart
+
+
 def test_licences_are_found_with_changes(spark):
     changed = LICENSES["MIT"].replace("free of charge", "gratis").replace("sell", "vend")
     text = f"x y {changed} tail {LICENSES['MIT']}"
