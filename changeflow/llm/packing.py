@@ -8,8 +8,11 @@ The sequences that are left least full are then cut up to fill the others.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +25,16 @@ from changeflow.llm.pieces import PieceCache
 from changeflow.llm.words import WHITE_SPACE, ranges, text_blocks
 from changeflow.sources.tables import read_table
 
+# White space and then only letters or only digits: a token never begins before it or goes on behind it.
+PLAIN_WORD = re.compile("[ \t\n](?:[A-Za-zß-öø-ÿ]+|[0-9]+)")
 WHITE = np.isin(np.arange(256), list(WHITE_SPACE))
+# ASCII letters, digits and marks never share a token with each other; an apostrophe may begin one with letters.
+KINDS = np.array([1 * chr(i).isalpha() or 2 * chr(i).isdigit() or 4 * (chr(i) not in " '") for i in range(0x21, 0x7F)])
+KINDS = np.concatenate([np.zeros(0x21, np.uint8), KINDS.astype(np.uint8), np.zeros(256 - 0x7F, np.uint8)])
 
 
 class SpacedTokenizer:
-    """The tokenizers library, asked once for each distinct word with the white space before it.
+    """The tokenizers library, asked once for each distinct word or mark with the white space before it.
 
     Fits byte-level tokenizers, which never join white space to what precedes it.
     """
@@ -34,8 +42,8 @@ class SpacedTokenizer:
     def __init__(self, definition: str, end_id: int):
         self.definition = definition
         self.end_id = end_id
-        self.words = PieceCache(self.encode_words, 1 << 19)
-        self.library = None
+        self.words = PieceCache(self.encode_words, 1 << 20)
+        self.library = self.sizes = None
 
     def __getstate__(self):
         return {"definition": self.definition, "end_id": self.end_id}
@@ -43,17 +51,40 @@ class SpacedTokenizer:
     def __setstate__(self, state):
         self.__init__(**state)
 
+    def load(self) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(self.definition)
+        self.library.encode_special_tokens = True
+        self.sizes = np.zeros(self.library.get_vocab_size() + 1, dtype=np.int64)
+        for token, number in self.library.get_vocab().items():
+            self.sizes[number] = len(token)  # a character for each byte
+
     def encode_words(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode plain words as one text, which is faster, and tell them apart by the bytes of their tokens."""
         if self.library is None:
-            from tokenizers import Tokenizer
-
-            self.library = Tokenizer.from_str(self.definition)
-            self.library.encode_special_tokens = True
+            self.load()
         ends, stored = np.cumsum(lengths).tolist(), data.tobytes()
         words = [stored[a:b].decode("utf-8") for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-        found = [x.ids for x in self.library.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.array([len(x) for x in found], dtype=np.int64)
-        return np.fromiter((i for x in found for i in x), dtype=np.int32, count=counts.sum()), counts
+        plain = np.array([PLAIN_WORD.fullmatch(word) is not None for word in words])
+        easy, hard = np.flatnonzero(plain), np.flatnonzero(~plain)
+        joined = ["".join(words[i] for i in easy[at : at + 1000]) for at in range(0, len(easy), 1000)]
+        ids, owners = [], []
+        for at in range(0, len(joined), 10):
+            found = self.library.encode_batch_fast(joined[at : at + 10], add_special_tokens=False)
+            ids.extend(np.array(x.ids) for x in found)
+        if ids:
+            places = np.cumsum(self.sizes[np.concatenate(ids)])
+            owners.append(easy[np.searchsorted(np.cumsum(lengths[easy]), places)])
+        for at in range(0, len(hard), 10_000):
+            own = hard[at : at + 10_000]
+            found = [x.ids for x in self.library.encode_batch_fast([words[i] for i in own], add_special_tokens=False)]
+            ids.append(np.array(list(chain.from_iterable(found))))
+            owners.append(np.repeat(own, [len(x) for x in found]))
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        return np.concatenate(ids)[order].astype(np.int32), np.bincount(owner, minlength=len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id behind it, and their numbers."""
@@ -70,7 +101,7 @@ class SpacedTokenizer:
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin, and ASCII white space that follows another character.
+    """Where texts begin, other kinds of ASCII characters, and ASCII white space that follows another character.
 
     Some white space has two or three bytes.  Only characters whose first byte
     excludes that count as other characters; elsewhere words stay joined.
@@ -82,6 +113,8 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     before[2:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
     before[3:] |= (data[:-3] >= 0xE4) & (data[:-3] < 0xF0)
     start = WHITE[data] & before
+    kinds = KINDS[data]
+    start[1:] |= (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
     start[offsets[offsets < len(data)]] = True
     return np.flatnonzero(start)
 
