@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.casting import typed_value
-from changeflow.functions.json import json_object
+from changeflow.functions.json import json_object, with_parsed
 
 POSITION = ["topic", "partition", "offset"]
 ROW_OPS = ("INSERT", "UPDATE", "DELETE")
@@ -68,7 +68,7 @@ def decode_envelopes(records: DataFrame, keep_mysql_types: bool = False) -> Data
     """
     unique = records.select(*POSITION, "timestamp", "value").dropDuplicates(POSITION)
     parsed = json_object(quote_bare_numbers(F.col("value").cast("string")), ENVELOPE_SCHEMA)
-    env = unique.select(*POSITION, "timestamp", parsed.alias("e"))
+    env = with_parsed(unique, parsed, "e", [*POSITION, "timestamp"])
     flag = F.lower(F.col("e.isDdl"))
     ok = F.col("e.isDdl").isNotNull()
 

@@ -13,14 +13,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.casting import TIMESTAMP_PATTERN
-from changeflow.functions.json import json_object
+from changeflow.functions.json import json_object, with_parsed
 from changeflow.functions.text import nonword_tokens, utf8_text
 from changeflow.operators import cdc
+from changeflow.operators.ordering import Runs, greatest
 from changeflow.session import run_dir
 from changeflow.sources.tables import read_table
 
@@ -59,7 +60,7 @@ def lenient_int(text: Column) -> Column:
 def orders_lenient(records: DataFrame) -> DataFrame:
     """Order messages typed leniently; values that are not JSON objects give no row."""
     text = F.col("value").cast("string")
-    parsed = records.select("topic", "partition", "offset", "timestamp", json_object(text, ORDER_FIELDS).alias("j"))
+    parsed = with_parsed(records, json_object(text, ORDER_FIELDS), "j", ["topic", "partition", "offset", "timestamp"])
     parsed = parsed.where(F.col("j").isNotNull())
     return parsed.select(
         "topic",
@@ -99,7 +100,7 @@ def null_safe_access(spark: SparkSession, root: str) -> DataFrame:
     """Null tests, defaults and nested access over app-activity messages."""
     text = F.col("value").cast("string")
     acts = feed(spark, root, "app_activity")
-    parsed = acts.select("partition", "offset", json_object(text, ACTIVITY_FIELDS).alias("j")).where(F.col("j").isNotNull())
+    parsed = with_parsed(acts, json_object(text, ACTIVITY_FIELDS), "j", ["partition", "offset"]).where(F.col("j").isNotNull())
     return parsed.select(
         "partition",
         "offset",
@@ -269,32 +270,20 @@ def on_time(
     arrival: list[str],
     delay_s: int,
     size_s: int,
-    bucket_s: int = 60,
     seen_before: dt.datetime | None = None,
 ) -> DataFrame:
     """Rows that a watermark of ``delay_s`` would not drop as late.
 
     A row's watermark is the greatest event time among rows that arrived
     strictly earlier (by ``arrival`` order) minus the delay; the row is late
-    when its ``size_s`` window ends at or before it.  The running maximum is
-    computed per arrival bucket of ``bucket_s`` seconds: a small table of
-    bucket maxima gives the maximum before each bucket, and a window inside
-    each bucket gives the rest, so no task sorts the whole feed.
+    when its ``size_s`` window ends at or before it.  Ranges of the arrival
+    order are worked on side by side, however many rows arrive at one time.
     ``seen_before`` is the greatest event time of rows before all of these.
     """
-    bucket = F.floor(F.unix_micros(F.col(arrival[0])) / F.lit(bucket_s * 1_000_000)).alias("bucket")
-    with_bucket = rows.withColumn("bucket", bucket)
-    maxima = with_bucket.groupBy("bucket").agg(F.max(event).alias("bucket_max"))
-    prior = maxima.select(
-        "bucket",
-        F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-    )
-    inside = Window.partitionBy("bucket").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
-    seen = with_bucket.withColumn("inside", F.max(event).over(inside)).join(prior, "bucket")
-    mark = F.greatest("before", "inside", F.lit(seen_before).cast("timestamp")) - F.expr(f"INTERVAL {delay_s} SECONDS")
+    seen = Runs(rows, [], arrival).running(greatest("seen", F.col(event), before=True)).rows
+    mark = F.greatest("seen", F.lit(seen_before).cast("timestamp")) - F.expr(f"INTERVAL {delay_s} SECONDS")
     window_end = F.timestamp_seconds((F.floor(F.unix_seconds(F.col(event)) / size_s) + 1) * size_s)
-    kept = seen.where(mark.isNull() | (window_end > mark))
-    return kept.drop("bucket", "inside", "before")
+    return seen.where(mark.isNull() | (window_end > mark)).drop("run", "seen")
 
 
 def window_report(rows: DataFrame, size: str) -> DataFrame:
@@ -319,7 +308,7 @@ def window_over_filtered_view(spark: SparkSession, root: str, product: str = "be
 
 def credit_rows(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
-    parsed = records.select(*ARRIVAL, json_object(text, CREDIT_FIELDS).alias("j")).where(F.col("j").isNotNull())
+    parsed = with_parsed(records, json_object(text, CREDIT_FIELDS), "j", ARRIVAL).where(F.col("j").isNotNull())
     return parsed.select(
         *ARRIVAL,
         F.col("j.province").alias("province"),

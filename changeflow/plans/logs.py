@@ -9,12 +9,13 @@ and averages stay right under updates and deletes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.casting import typed_value
 from changeflow.functions.text import latin1_bytes_as_utf8
+from changeflow.operators.ordering import Runs
 from changeflow.plans.stores import changes_of
 from changeflow.sources.tables import read_table
 
@@ -126,6 +127,89 @@ FROM log_entries WHERE entry_type IN ('TRANSACTIONBEGIN', 'TRANSACTIONEND')
 """
 
 
+def assembled_transactions(log: DataFrame) -> DataFrame:
+    """One row for each transaction begun in the log, with what belongs to it.
+
+    Entries of a log file are taken by offset.  A transaction holds the row
+    entries from its begin marker to the next marker; it is complete when that
+    marker is an end.  Row entries outside of transactions and ends without a
+    begin are left out.  Fetched batches may cut a transaction anywhere.
+
+    The latest marker before each entry is carried along the log in ranges, so
+    neither a large log file nor a large transaction is the work of one task.
+    """
+    kind = F.col("entry_type")
+    is_row = kind == "ROWDATA"
+    small = log.select(
+        *ENTRY_POSITION,
+        "batch_id",
+        "entry_type",
+        "thread_id",
+        "transaction_id",
+        F.nullif("gtid", F.lit("")).alias("gtid"),
+        F.when(is_row, F.concat("database", F.lit("."), "table")).alias("name"),
+        F.when(is_row & F.col("row_changes").isNotNull(), F.size("row_changes")).otherwise(0).alias("changes"),
+    ).where(kind.isin("TRANSACTIONBEGIN", "ROWDATA", "TRANSACTIONEND"))
+    runs = Runs(small, ["log_file"], ["log_offset"])
+    marker = F.when(~is_row, F.struct((kind == "TRANSACTIONBEGIN").alias("begins"), F.col("log_offset").alias("offset")))
+    placed = runs.running(runs.latest("marker", marker, before=True)).rows
+    begin = F.when(kind == "TRANSACTIONBEGIN", F.col("log_offset")).when(F.col("marker.begins"), F.col("marker.offset"))
+    placed = placed.withColumn("begin_offset", begin).where("begin_offset IS NOT NULL")
+
+    def of(entry: str, column: str) -> Column:
+        return F.max(F.when(kind == entry, F.col(column))).alias(column if column != "log_offset" else "end_offset")
+
+    grouped = placed.groupBy("log_file", "begin_offset").agg(
+        of("TRANSACTIONEND", "log_offset"),
+        of("TRANSACTIONBEGIN", "thread_id"),
+        of("TRANSACTIONEND", "transaction_id"),
+        of("TRANSACTIONBEGIN", "gtid"),
+        F.count_if(is_row).alias("entries"),
+        F.sum("changes").cast("bigint").alias("row_changes"),
+        F.array_sort(F.collect_set("name")).alias("tables"),
+        F.count_distinct("batch_id").alias("batches"),
+    )
+    return grouped.select(
+        "log_file",
+        "begin_offset",
+        "end_offset",
+        F.col("end_offset").isNotNull().alias("complete"),
+        "thread_id",
+        "transaction_id",
+        "gtid",
+        "entries",
+        "row_changes",
+        "tables",
+        "batches",
+    )
+
+
+def log_transaction_assembly(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions put back together from the fetched batches, whole or torn."""
+    return assembled_transactions(entries(spark, root))
+
+
+LOG_TRANSACTION_ASSEMBLY_SQL = """
+WITH marked AS (
+  SELECT *, last_value(CASE WHEN entry_type <> 'ROWDATA' THEN struct_pack(k := entry_type, o := log_offset) END IGNORE NULLS)
+              OVER (PARTITION BY log_file ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM log_entries WHERE entry_type IN ('TRANSACTIONBEGIN', 'ROWDATA', 'TRANSACTIONEND')),
+owned AS (
+  SELECT *, CASE WHEN entry_type = 'TRANSACTIONBEGIN' THEN log_offset WHEN m.k = 'TRANSACTIONBEGIN' THEN m.o END AS begin_offset
+  FROM marked)
+SELECT log_file, begin_offset, max(log_offset) FILTER (WHERE entry_type = 'TRANSACTIONEND') AS end_offset,
+       bool_or(entry_type = 'TRANSACTIONEND') AS complete,
+       max(thread_id) FILTER (WHERE entry_type = 'TRANSACTIONBEGIN') AS thread_id,
+       max(transaction_id) FILTER (WHERE entry_type = 'TRANSACTIONEND') AS transaction_id,
+       max(nullif(gtid, '')) FILTER (WHERE entry_type = 'TRANSACTIONBEGIN') AS gtid,
+       count(*) FILTER (WHERE entry_type = 'ROWDATA') AS entries,
+       CAST(sum(CASE WHEN entry_type = 'ROWDATA' THEN coalesce(len(row_changes), 0) ELSE 0 END) AS BIGINT) AS row_changes,
+       list_sort(coalesce(list(DISTINCT database || '.' || "table") FILTER (WHERE entry_type = 'ROWDATA'), [])) AS tables,
+       count(DISTINCT batch_id) AS batches
+FROM owned WHERE begin_offset IS NOT NULL GROUP BY log_file, begin_offset
+"""
+
+
 def lag_throughput(log: DataFrame, size: str = "1 minute", seconds: float = 60.0) -> DataFrame:
     """Row-data entries per table and receipt window, with rate and worst delay."""
     rows = log.where(F.col("entry_type") == "ROWDATA")

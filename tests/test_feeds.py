@@ -31,7 +31,7 @@ def test_on_time_matches_sequential_watermark(spark):
         ts = arrival - dt.timedelta(seconds=rng.choice([0, 1, 2, 4, 9, 30, 200]))
         rows.append((arrival, i % 3, i, ts))
     df = spark.createDataFrame(rows, "timestamp timestamp, partition int, offset bigint, ts timestamp")
-    got = {(r["partition"], r["offset"]) for r in feeds.on_time(df, "ts", feeds.ARRIVAL, 3, 5, bucket_s=60).collect()}
+    got = {(r["partition"], r["offset"]) for r in feeds.on_time(df, "ts", feeds.ARRIVAL, 3, 5).collect()}
     assert got == late_model(rows, 3, 5)
 
 
