@@ -133,8 +133,8 @@ def explode_rows(envelopes: DataFrame) -> DataFrame:
 
 
 def comma_list(text: Column) -> Column:
-    """Comma-separated names, trimmed, empty parts removed, in order."""
-    parts = F.transform(F.split(text, ","), lambda p: F.trim(p))
+    """Comma-separated names without white space around them, empty parts removed, in order."""
+    parts = F.transform(F.split(text, ","), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
     return F.filter(parts, lambda p: p != F.lit(""))
 
 
@@ -151,7 +151,7 @@ def active_rules(rules: DataFrame) -> DataFrame:
         F.col("sync_target_table").alias("target"),
         comma_list(F.col("sync_primary_key")).alias("key_cols"),
         F.when(
-            F.col("sync_column").isNotNull() & (F.trim("sync_column") != ""),
+            F.col("sync_column").isNotNull() & (F.col("sync_column").rlike(r"\S")),
             comma_list(F.col("sync_column")),
         ).alias("columns"),
     )

@@ -21,7 +21,7 @@ from changeflow.functions.casting import TIMESTAMP_PATTERN
 from changeflow.functions.json import json_object, with_parsed
 from changeflow.functions.text import nonword_tokens, utf8_text
 from changeflow.operators import cdc
-from changeflow.operators.ordering import Runs, greatest
+from changeflow.operators.ordering import Runs, greatest, total
 from changeflow.session import run_dir
 from changeflow.sources.tables import read_table
 
@@ -143,6 +143,55 @@ def replay_from(records: DataFrame, start: dt.datetime) -> DataFrame:
     return kept.dropDuplicates(["topic", "partition", "offset"])
 
 
+def start_offsets(records: DataFrame, mode: str, begin: dt.datetime | None = None) -> DataFrame:
+    """Where reading starts in each topic partition: ``topic``, ``partition``, ``start_offset``.
+
+    ``earliest`` starts at the smallest offset and ``latest`` behind the
+    greatest, so that only new records are read.  ``day`` starts at the first
+    record stamped at or after the start of ``begin``'s day in UTC; where there
+    is none yet, the offset is null and nothing is read.
+    """
+    if mode == "earliest":
+        start = F.min("offset")
+    elif mode == "latest":
+        start = F.max("offset") + 1
+    elif mode == "day":
+        day = begin.astimezone(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
+        start = F.min(F.when(F.col("timestamp") >= F.lit(day), F.col("offset")))
+    else:
+        raise ValueError(f"unknown start mode {mode}")
+    return records.groupBy("topic", "partition").agg(start.alias("start_offset"))
+
+
+def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records at or behind their partition's start; all records of partitions without an entry."""
+    starts = starts.select("topic", "partition", F.coalesce("start_offset", F.lit(2**63 - 1)).alias("start_offset"))
+    known = records.join(F.broadcast(starts), ["topic", "partition"], "left")
+    return known.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).drop("start_offset")
+
+
+def source_start_modes(spark: SparkSession, root: str) -> DataFrame:
+    """Start and backlog of every change-log partition in each start mode."""
+    records = read_table(spark, root, "binlog_messages").select("topic", "partition", "offset", "timestamp")
+    begin = dt.datetime(2026, 11, 15, 10, 30, tzinfo=dt.timezone.utc)
+    modes = [start_offsets(records, mode, begin).withColumn("mode", F.lit(mode)) for mode in ("earliest", "latest", "day")]
+    starts = modes[0].unionByName(modes[1]).unionByName(modes[2])
+    behind = F.when(F.col("offset") >= F.col("start_offset"), F.col("offset"))
+    backlog = records.join(F.broadcast(starts), ["topic", "partition"]).groupBy("mode", "topic", "partition")
+    return backlog.agg(F.first("start_offset").alias("start_offset"), F.count_distinct(behind).alias("backlog"))
+
+
+SOURCE_START_MODES_SQL = """
+WITH starts AS (
+  SELECT topic, "partition", unnest([
+    struct_pack(mode := 'earliest', s := min("offset")), struct_pack(mode := 'latest', s := max("offset") + 1),
+    struct_pack(mode := 'day', s := min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-11-15 00:00:00+00'))]) AS m
+  FROM binlog_messages GROUP BY topic, "partition")
+SELECT m.mode AS mode, b.topic, b."partition", m.s AS start_offset, count(DISTINCT "offset") FILTER (WHERE "offset" >= m.s) AS backlog
+FROM binlog_messages b JOIN starts s ON b.topic = s.topic AND b."partition" = s."partition" GROUP BY ALL
+"""
+
+
 def source_replay_from(spark: SparkSession, root: str) -> DataFrame:
     start = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
     replayed = replay_from(read_table(spark, root, "binlog_messages"), start)
@@ -206,10 +255,6 @@ def spaced_apart(delay: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
     return keep
 
 
-def stream_dedupe_by_id(spark: SparkSession, root: str) -> DataFrame:
-    return dedupe_by_id(feed(spark, root))
-
-
 def mirror_tokens(records: DataFrame) -> DataFrame:
     """Each record's value split on non-word runs, one row per token."""
     tokens = nonword_tokens(utf8_text(F.col("value")))
@@ -223,8 +268,8 @@ def feed_topic_mirror(spark: SparkSession, root: str) -> DataFrame:
     return mirror_tokens(records)
 
 
-def strict_activity(records: DataFrame) -> DataFrame:
-    """App-activity messages typed strictly and flattened to one row per package.
+def accepted_activity(records: DataFrame) -> DataFrame:
+    """App-activity messages typed strictly, one row for each, as ``j``.
 
     A value that is not a JSON object, lacks one of the four fields, or holds
     a field that does not read as its type fails the job with an error naming
@@ -247,8 +292,18 @@ def strict_activity(records: DataFrame) -> DataFrame:
             F.col("offset").cast("string"),
         )
     )
-    checked = parsed.where(F.when(F.coalesce(valid, F.lit(False)), F.lit(True)).otherwise(failure.cast("boolean")))
-    return checked.select(
+    return parsed.where(F.when(F.coalesce(valid, F.lit(False)), F.lit(True)).otherwise(failure.cast("boolean")))
+
+
+def running_count(messages: DataFrame) -> DataFrame:
+    """How many messages were accepted up to each one, by partition and offset."""
+    places = Runs(messages.select("partition", "offset"), [], ["partition", "offset"])
+    return places.running(total("accepted", F.lit(1).cast("long"))).rows.drop("run")
+
+
+def strict_activity(records: DataFrame) -> DataFrame:
+    """App-activity messages typed strictly and flattened to one row per package."""
+    return accepted_activity(records).select(
         F.col("j.userId").alias("userId"),
         F.col("j.day").alias("day"),
         F.col("j.begintime").alias("begintime"),
@@ -257,7 +312,10 @@ def strict_activity(records: DataFrame) -> DataFrame:
 
 
 def app_activity_strict_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return strict_activity(feed(spark, root, "app_activity"))
+    """Packages of all app-activity messages; the running count of messages goes to a table beside them."""
+    records = feed(spark, root, "app_activity")
+    running_count(accepted_activity(records)).write.parquet(run_dir(spark, "accepted_activity"))
+    return strict_activity(records)
 
 
 def signed_window_start(col: Column) -> Column:

@@ -17,6 +17,7 @@ from changeflow.functions.casting import typed_value
 from changeflow.functions.text import latin1_bytes_as_utf8
 from changeflow.operators.ordering import Runs
 from changeflow.plans.stores import changes_of
+from changeflow.session import run_dir
 from changeflow.sources.tables import read_table
 
 ENTRY_POSITION = ["log_file", "log_offset"]
@@ -248,9 +249,10 @@ GROUP BY database, "table", floor(received_ms / 60000)
 
 
 def log_consumer_report(spark: SparkSession, root: str) -> DataFrame:
-    """What a log consumer reports per fetched batch before acknowledging it:
-    entries, bytes and positions, transaction markers, row images and the
-    worst delay from execution to receipt."""
+    """What a log consumer reports per fetched batch: entries, bytes and
+    positions, transaction markers, row images and the worst delay from
+    execution to receipt.  A batch is acknowledged, up to its last position,
+    once its report is stored."""
     log = entries(spark, root)
     summary = batch_summary(log)
     per_batch = log.groupBy("batch_id").agg(
@@ -265,9 +267,13 @@ def log_consumer_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("column_values")
     )
     report = summary.join(per_batch, "batch_id").join(image_counts, "batch_id", "left")
-    return report.select(
-        "*", F.coalesce("column_values", F.lit(0)).alias("image_values"), F.lit(True).alias("acknowledged")
-    ).drop("column_values")
+    report = report.withColumn("image_values", F.coalesce("column_values", F.lit(0))).drop("column_values")
+    folder = run_dir(spark, "log-consumer")
+    report.write.parquet(f"{folder}/reports")
+    stored = spark.read.parquet(f"{folder}/reports")
+    stored.select("batch_id", "last_file", "last_offset").write.parquet(f"{folder}/acknowledged")
+    done = spark.read.parquet(f"{folder}/acknowledged").select("batch_id", F.lit(True).alias("done"))
+    return stored.join(done, "batch_id", "left").withColumn("acknowledged", F.coalesce("done", F.lit(False))).drop("done")
 
 
 # --- signed rows -----------------------------------------------------------------

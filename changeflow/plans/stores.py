@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from changeflow.functions.casting import spark_type_of_mysql, strict_integer
 from changeflow.operators import cdc, wide
 from changeflow.plans.basics import ORDER_COLUMNS, orders_of, write_and_read
+from changeflow.operators.ordering import Runs, greatest
 from changeflow.plans.cdc_jobs import write_applied
 from changeflow.plans.feeds import replay_from
 from changeflow.session import run_dir
@@ -590,19 +591,31 @@ SELECT * FROM order_info WHERE order_id IN (
 """
 
 
-def key_gaps(table: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Keys missing between a table's smallest and greatest key.
+GAP_PIECE = 100_000
 
-    The range is generated in parallel by ``spark.range`` from the table's
-    own bounds and anti-joined with the keys present, so it grows with the
-    key span rather than passing through one task.
+
+def gap_ranges(table: DataFrame, key: str) -> DataFrame:
+    """Ranges of keys missing between neighbouring keys: ``first_missing`` and ``last_missing``.
+
+    The keys are compared with their neighbours in sorted ranges, so time and
+    memory follow the number of rows, whatever the span of the keys.
+    """
+    runs = Runs(table.select(F.col(key).cast("long").alias(key)).dropna().distinct(), [], [key])
+    known = runs.running(greatest("previous", F.col(key), before=True)).rows
+    return known.where(F.col(key) - F.col("previous") > 1).select(
+        (F.col("previous") + 1).alias("first_missing"), (F.col(key) - 1).alias("last_missing")
+    )
+
+
+def key_gaps(table: DataFrame, key: str) -> DataFrame:
+    """Keys missing between a table's smallest and greatest key, listed from their ranges.
+
+    Wide ranges are cut into pieces first, and several tasks share them.
     """
-    spark = table.sparkSession
-    bounds = table.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], f"{key} bigint")
-    ids = spark.range(bounds["lo"], bounds["hi"] + 1, numPartitions=partitions).withColumnRenamed("id", key)
-    return ids.join(table.select(key), key, "left_anti")
+    start = F.explode(F.sequence("first_missing", "last_missing", F.lit(GAP_PIECE).cast("long")))
+    pieces = gap_ranges(table, key).select("last_missing", start.alias("start")).repartition("start")
+    end = F.least("last_missing", F.col("start") + GAP_PIECE - 1)
+    return pieces.select(F.explode(F.sequence("start", end)).alias(key))
 
 
 def order_id_gaps(spark: SparkSession, root: str) -> DataFrame:

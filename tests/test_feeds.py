@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from changeflow.functions import text as tx
-from changeflow.plans import feeds
+from changeflow.plans import feeds, stores
 
 T0 = dt.datetime(2026, 11, 1)
 
@@ -112,3 +112,21 @@ def test_lenient_orders_accept_quoted_and_float_numbers(spark):
     assert (rows[0]["user_id"], rows[0]["amount"], rows[0]["ts"]) == (6, 3, dt.datetime(2026, 11, 26, 18, 32))
     assert (rows[1]["user_id"], rows[1]["amount"], rows[1]["ts"]) == (7, -2, None)
     assert (rows[2]["user_id"], rows[2]["amount"]) == (None, None)
+
+
+def test_messages_are_counted_as_they_are_accepted(spark):
+    """Made-up activity messages of two partitions."""
+    value = bytearray(b'{"userId":1,"day":"2026-11-01","begintime":1.5,"data":[]}')
+    rows = [("app_activity", p, o, T0, None, value) for p, o in [(1, 4), (0, 9), (0, 2), (1, 3)]]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary")
+    counts = feeds.running_count(feeds.accepted_activity(df)).collect()
+    assert sorted((r["accepted"], r["partition"], r["offset"]) for r in counts) == [(1, 0, 2), (2, 0, 9), (3, 1, 3), (4, 1, 4)]
+
+
+def test_gaps_are_found_from_neighbours(spark):
+    keys = [5, None, 7, 7, 8, 250_010, 1 << 40]
+    ranges = stores.gap_ranges(spark.createDataFrame([(k,) for k in keys], "k long"), "k")
+    assert sorted(map(tuple, ranges.collect())) == [(6, 6), (9, 250_009), (250_011, (1 << 40) - 1)]
+    gaps = stores.key_gaps(spark.createDataFrame([(k,) for k in keys[:-1]], "k long"), "k")
+    assert sorted(r["k"] for r in gaps.collect()) == [6, *range(9, 250_010)]
+    assert stores.key_gaps(spark.createDataFrame([], "k long"), "k").collect() == []

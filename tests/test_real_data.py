@@ -119,7 +119,7 @@ def test_dedupe_keeps_first_record_per_key_and_hour(spark, root):
         if k is not None:
             last[k] = r["timestamp"]
         want.add((r["topic"], r["partition"], r["offset"]))
-    got = {(r["topic"], r["partition"], r["offset"]) for r in feeds.stream_dedupe_by_id(spark, root).collect()}
+    got = {(r["topic"], r["partition"], r["offset"]) for r in feed_streams.stream_dedupe_by_id(spark, root).collect()}
     assert got == want
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import cdc
 from changeflow.plans.cdc_jobs import WALLET_SCHEMA, apply_typed
-from changeflow.plans.feeds import ARRIVAL, on_time, orders_lenient, window_report
-from changeflow.streaming.feeds import report_windows
+from changeflow.plans.feeds import ARRIVAL, dedupe_by_id, on_time, orders_lenient, window_report
+from changeflow.streaming.feeds import dedupe_stream, report_windows, window_report_stream
 from changeflow.streaming.jobs import retract_stream
 from changeflow.streaming.replicate import TypedReplication, WideReplication, log_stream, run_available
 
@@ -188,3 +188,49 @@ def test_flows_sharing_a_wide_target_keep_each_others_cells(spark, tmp_path):
         ("f0", "COLOUR", "blue"), ("f0", "ID", "1"), ("f0", "NAME", "mug"),
         ("f1", "COLOUR", "red"), ("f1", "ID", "3"), ("f1", "ID", "4"), ("f1", "NAME", "jug"), ("f1", "NAME", "pot"),
     ]
+
+
+def feed_parts(spark, rows, cuts, folder):
+    """Write made-up records in parts, and read these as a stream, a part in each batch."""
+    for n, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        spark.createDataFrame(rows[low:high], LOG).coalesce(1).write.parquet(f"{folder}/in/p{n}")
+    return log_stream(spark, f"{folder}/in/*", "*.parquet", 1)
+
+
+def run_batches(stream, folder):
+    """Run a stream into files; return its rows and the rows that its state held after the last batch."""
+    query = stream.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ckpt")
+    query = query.trigger(availableNow=True).start()
+    query.awaitTermination()
+    rows = stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/out").collect()
+    return rows, query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+
+def test_deduplication_of_a_stream_equals_the_batch_result(spark, tmp_path):
+    """Made-up records, many sent again; what is older than the delay leaves the state."""
+    rng = random.Random(6)
+    start = dt.datetime(2026, 11, 1)
+    rows = []
+    for i in range(400):
+        key = rng.choice([None, *[bytearray(k) for k in (b"a", b"b", b"c", b"d")]])
+        rows.append(("order_apply", i % 2, i // 2, start + dt.timedelta(minutes=3 * i), key, None))
+    late = start + dt.timedelta(days=9)
+    rows += [("order_apply", 0, 900 + i, late + dt.timedelta(days=9 * i), bytearray(b"last"), None) for i in range(2)]
+    want = {(r["partition"], r["offset"]) for r in dedupe_by_id(spark.createDataFrame(rows, LOG)).collect()}
+    for cuts in ([0, 402], [0, 90, 91, 250, 400, 401, 402]):
+        folder = f"{tmp_path}/{len(cuts)}"
+        got, held = run_batches(dedupe_stream(feed_parts(spark, rows, cuts, folder)), folder)
+        assert sorted((r["partition"], r["offset"]) for r in got) == sorted(want)
+        assert held <= 1 or len(cuts) == 2
+
+
+def test_closed_windows_leave_the_state(spark, tmp_path):
+    """Made-up orders over 100 windows: at the end only the last windows are open."""
+    start = dt.datetime(2026, 11, 1)
+    rows = []
+    for i in range(100):
+        at = start + dt.timedelta(seconds=5 * i)
+        rows.append(("order_apply", 0, i, at, None, bytearray(json.dumps({"product": "tea", "amount": 1, "ts": f"{at}"}).encode())))
+    got, held = run_batches(window_report_stream(feed_parts(spark, rows, [0, 40, 80, 100], str(tmp_path))), str(tmp_path))
+    assert len(got) + held == 100
+    assert held <= 2
