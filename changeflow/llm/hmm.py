@@ -117,14 +117,11 @@ def pieces(classes: np.ndarray, lengths: np.ndarray, longest: int, most: int) ->
         at = stop
 
 
-def first_guess(classes: np.ndarray, lengths: np.ndarray, background: np.ndarray, states: int, rounds: int) -> Parameters:
-    """Start from states that differ by chance, and improve them on a few sequences."""
+def first_guess(background: np.ndarray, states: int) -> Parameters:
+    """States that last for some words and prefer classes by chance, the same in every run."""
     rng = np.random.default_rng(0)
     noise = rng.gamma(1.0, size=(len(background), states)) * background[:, None]
     change = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-    model = Parameters(
+    return Parameters(
         np.full(states, 1 / states, dtype=np.float32), change.astype(np.float32), (noise / noise.sum(axis=0)).astype(np.float32)
     )
-    for _ in range(rounds if len(classes) else 0):
-        model = maximise(expected_counts(classes, lengths, model), background)
-    return model

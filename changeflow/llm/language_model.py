@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,34 +117,43 @@ def least_common(counts: DataFrame, most: int, levels: int = 10_000) -> int:
     return least
 
 
-def train_states(docs: DataFrame, vocabulary, text: str, states: int, rounds: int, first_texts: int) -> hmm.Parameters:
-    """Baum-Welch over all texts, each round one pass whose counts Spark sums up."""
-    spark = docs.sparkSession
-    background = vocabulary.value.background
+def train_states(docs: DataFrame, vocabulary, text: str, states: int, rounds: int) -> hmm.Parameters:
+    """Baum-Welch over all texts, each round one pass whose counts Spark sums up.
 
-    def sequences(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for block in w.text_blocks(batch.column(0)):
-            tokens = tokens_of(block)
-            yield vocabulary.value.find(tokens)[0], tokens.lengths
+    The texts are turned into word classes once; the rounds read only these.
+    """
+    spark = docs.sparkSession
 
-    few = docs.select(text).limit(first_texts).toArrow().combine_chunks()
-    few = [x for batch in few.to_batches() for x in sequences(batch)]
-    classes, lengths = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*few, strict=True) if few else ((), ())))
-    few = next(hmm.pieces(classes, lengths, PIECE, 400_000), (classes, lengths))
-    model = hmm.first_guess(*few, background, states, rounds=25)
+    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in w.text_blocks(batch.column(0)):
+                tokens = tokens_of(block)
+                found = vocabulary.value.find(tokens)[0]
+                for own, lengths in hmm.pieces(found, tokens.lengths, PIECE, 1_000_000):
+                    ends = (2 * np.append(0, np.cumsum(lengths))).astype(np.int32)
+                    buffers = [None, pa.py_buffer(ends), pa.py_buffer(own.astype(np.uint16))]
+                    column = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+                    yield pa.RecordBatch.from_arrays([column], names=["classes"])
+
+    folder = run_dir(spark, "word-classes")
+    docs.select(text).mapInArrow(classes, "classes binary").write.parquet(folder)
+    sequences = spark.read.parquet(folder)
+    background = vocabulary.value.background
+    model = hmm.first_guess(background, states)
     for _ in range(rounds):
         known = spark.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             total = np.zeros(0)
             for batch in batches:
-                for classes, lengths in sequences(batch):
-                    for part in hmm.pieces(classes, lengths, PIECE, 1_000_000):
-                        counts = hmm.expected_counts(*part, known.value).flat()
-                        total = total + counts if len(total) else counts
+                lengths = np.array(pc.binary_length(batch.column(0)), dtype=np.int64) // 2
+                classes = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.uint16).astype(np.int64)
+                for part in hmm.pieces(classes, lengths, PIECE, 1_000_000):
+                    counts = hmm.expected_counts(*part, known.value).flat()
+                    total = total + counts if len(total) else counts
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "n"])
 
-        sums = docs.select(text).mapInArrow(run, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+        sums = sequences.mapInArrow(run, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
         if not len(sums):
             break
         counts = sums.sort_values("at")["n"].to_numpy()  # as many rows as the model has parameters
@@ -160,10 +170,9 @@ def score_texts(
     doc_id: str = "doc_id",
     text: str = "text",
     states: int = 8,
-    rounds: int = 2,
+    rounds: int = 8,
     own_classes: int = 4096,
     common_words: int = 1 << 20,
-    first_texts: int = 3000,
 ) -> DataFrame:
     """Score all texts with a model learnt from the rows for which ``training`` holds.
 
@@ -173,11 +182,13 @@ def score_texts(
     hidden Markov model, exact over the whole text).  Each text ends with an
     end token.  Null and empty texts consist of that alone.
 
-    Word counts come from all training texts.  States are trained on all of
-    them too, longer texts in pieces of 512 tokens; only the starting point
-    comes from ``first_texts`` texts.  Counts of the ``common_words`` most
-    frequent words go to every task; the words beyond are joined.
+    Word counts come from all training texts, and in each of the ``rounds`` all
+    of them train the states, longer texts in pieces of 512 tokens.  Counts of
+    the ``common_words`` most frequent words go to every task; the words beyond
+    are joined.
     """
+    if own_classes + ENDINGS > 1 << 16:
+        raise ValueError("word classes are stored in two bytes")
     spark = docs.sparkSession
     known = docs.where(F.coalesce(training, F.lit(True)))
     folder = run_dir(spark, "language-model")
@@ -187,7 +198,7 @@ def score_texts(
     endings = counts.groupBy("ending").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).toPandas()
     words = Vocabulary(counts.where(F.col("n") >= least).toArrow().to_pandas(), own_classes, endings)
     vocabulary = spark.sparkContext.broadcast(words)
-    model = spark.sparkContext.broadcast(train_states(known, vocabulary, text, states, rounds, first_texts))
+    model = spark.sparkContext.broadcast(train_states(known, vocabulary, text, states, rounds))
     spread = np.log10(words.total + 0.5 * (words.types + 1))
 
     def run(texts: pa.Array) -> list[pa.Array]:

@@ -6,7 +6,7 @@ import math
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +115,23 @@ def test_passages_are_cut_out(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {1: "Été. ! The rest of this text has many more words, and it stays as it is.", 3: None}
 
 
+def test_word_scores_equal_plain_counts_in_any_row_order(spark, small):
+    docs = read_table(spark, small, "documents").select("doc_id", "text")
+    training = F.col("doc_id") % 3 != 0
+    first = {r.doc_id: r for r in language_model.score_texts(docs, training, rounds=4).collect()}
+    again = language_model.score_texts(docs.orderBy(F.desc("doc_id")).repartition(3), training, rounds=4)
+    tokens = {r.doc_id: [*WORD.findall((r.text or "").translate(LOWER)), None] for r in docs.collect()}
+    counts = Counter(token for doc_id, own in tokens.items() if doc_id % 3 for token in own)
+    spread = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    for row in again.collect():
+        own = tokens[row.doc_id]
+        base = sum(math.log10((counts[token] + 0.5) / spread) for token in own)
+        assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
+        assert row.train_tokens == sum(counts.values())
+        assert row.base_score == pytest.approx(base, rel=1e-9)
+        assert row.score == pytest.approx(first[row.doc_id].score, rel=1e-3)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents_equal_all_pairs(spark, texts, width, percent):
     random.seed(2)
