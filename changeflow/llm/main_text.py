@@ -10,7 +10,7 @@ a threshold for the page.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 from itertools import pairwise
 from typing import NamedTuple
@@ -55,17 +55,37 @@ ASIDE_NAMES = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 
-class Text(NamedTuple):
-    """A piece of text: the number of its block, its tag path, and whether the path is marked as beside the article.
+class Holder(NamedTuple):
+    """A block element that is open, with the one around it."""
 
-    ``within`` has the block elements around it, from the root, as names and numbers.
-    """
+    depth: int
+    parent: Holder | None
+    in_article: bool
 
-    block: int
-    path: str
+
+class Open(NamedTuple):
+    """An open element: its tag path and that of the block it belongs to, as numbers, and what it lies in."""
+
+    tag: str
+    path: int
+    place: int
     aside: bool
+    link: bool
+    heading: bool
+    in_main: bool
+    holder: Holder
+
+
+class Text(NamedTuple):
+    """A piece of text, the number of its block, and the element around it."""
+
+    block: int
     text: str
-    within: tuple[tuple[str, int], ...]
+    within: Open
+
+    @property
+    def path(self) -> int:
+        return self.within.path
 
 
 def is_aside(tag: str, attributes: str, within_article: bool) -> bool:
@@ -85,22 +105,27 @@ def is_aside(tag: str, attributes: str, within_article: bool) -> bool:
 def page_texts(html: str) -> list[Text]:
     """The texts of a page in order, with open elements closed as browsers do."""
     texts: list[Text] = []
-    stack: list[tuple[str, str, bool, tuple[tuple[str, int], ...]]] = [("", "", False, ())]
+    stack = [Open("", 0, 0, False, False, False, False, Holder(0, None, False))]
+    paths: dict[tuple[int, str], int] = {}
+    opened: Counter[str] = Counter()
     block, at = 0, 0
 
     def close(names: set[str], limits: set[str] | frozenset[str] = frozenset()) -> None:
+        if not any(opened[name] for name in names):
+            return
         for i in range(len(stack) - 1, 0, -1):
-            if stack[i][0] in names:
+            if stack[i].tag in names:
+                opened.subtract(element.tag for element in stack[i:])
                 del stack[i:]
                 return
-            if stack[i][0] in limits:
+            if stack[i].tag in limits:
                 return
 
     while at < len(html):
         found = TAG.search(html, at)
         end = found.start() if found else len(html)
         if end > at:
-            texts.append(Text(block, stack[-1][1], stack[-1][2], unescape(html[at:end]), stack[-1][3]))
+            texts.append(Text(block, unescape(html[at:end]), stack[-1]))
         if not found:
             break
         at = found.end()
@@ -108,7 +133,7 @@ def page_texts(html: str) -> list[Text]:
         if not tag:
             continue
         if tag == "br":
-            texts.append(Text(block, stack[-1][1], stack[-1][2], " ", stack[-1][3]))
+            texts.append(Text(block, " ", stack[-1]))
         if tag not in INLINE:
             block += 1
             if not found[1]:
@@ -124,20 +149,33 @@ def page_texts(html: str) -> list[Text]:
             ending = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = ending.end() if ending else len(html)
             continue
-        _, path, aside, within = stack[-1]
-        aside = aside or is_aside(tag, found[3], any(name in ("article", "main") for name, *_ in stack))
-        if not found[3].rstrip().endswith("/"):
-            stack.append((tag, f"{path}/{tag}", aside, within if tag in INLINE else (*within, (tag, block))))
+        if found[3].rstrip().endswith("/"):
+            continue
+        around = stack[-1]
+        path = paths.setdefault((around.path, tag), len(paths) + 1)
+        inline, holder = tag in INLINE, around.holder
+        stack.append(
+            Open(
+                tag,
+                path,
+                around.place if inline else path,
+                around.aside or is_aside(tag, found[3], around.in_main),
+                around.link or tag == "a",
+                around.heading or HEADING.fullmatch(tag) is not None,
+                around.in_main or tag in ("article", "main"),
+                holder if inline else Holder(holder.depth + 1, holder, holder.in_article or tag == "article"),
+            )
+        )
+        opened[tag] += 1
     return texts
 
 
-def is_own(path: str) -> bool:
-    """Whether a text is more than a link; headings may be links."""
-    return not LINK.search(path) or bool(HEADING.search(path))
+HEADING = re.compile("h[1-6]")
 
 
-LINK = re.compile(r"/a(?:/|$)")
-HEADING = re.compile(r"/h[1-6](?:/|$)")
+def is_own(text: Text) -> bool:
+    """Whether a text is more than a link; headings may be links."""
+    return bool(text.text.strip()) and (not text.within.link or text.within.heading)
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -150,8 +188,14 @@ def smooth(values: np.ndarray) -> np.ndarray:
 
 def in_one_article(a: Text, b: Text) -> bool:
     """Whether two texts share an article element, or one of them stands directly in the element that holds both."""
-    shared = [x for x, y in zip(a.within, b.within, strict=False) if x == y]
-    return len(shared) >= min(len(a.within), len(b.within)) - 1 or any(name == "article" for name, _ in shared)
+    one, other = a.within.holder, b.within.holder
+    least = min(one.depth, other.depth)
+    while one is not other:
+        if one.depth >= other.depth:
+            one = one.parent
+        else:
+            other = other.parent
+    return one.depth >= least - 1 or one.in_article
 
 
 def main_text(html: str | None, threshold: float = 0.1) -> str:
@@ -159,7 +203,7 @@ def main_text(html: str | None, threshold: float = 0.1) -> str:
 
     Short blocks between two of them, such as list items and table cells, belong to the text if both are in one article.
     """
-    texts = [text for text in page_texts(html or "") if not text.aside]
+    texts = [text for text in page_texts(html or "") if not text.within.aside]
     length, signs, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for text in texts:
         if text.text.strip():
@@ -172,7 +216,9 @@ def main_text(html: str | None, threshold: float = 0.1) -> str:
     blocks: dict[int, list[Text]] = defaultdict(list)
     for text in texts:
         blocks[text.block].append(text)
-    full = [block for block in blocks.values() if any(text.text.strip() and is_own(text.path) for text in block)]
+    # A block that is only a link belongs to the text if others like it are more than links.
+    places = {text.within.place for text in texts if is_own(text)}
+    full = [block for block in blocks.values() if any(text.text.strip() and text.within.place in places for text in block)]
     if not full:
         return ""
     sizes = np.array([sum(len(text.text) for text in block) for block in full], dtype=float)
@@ -184,7 +230,7 @@ def main_text(html: str | None, threshold: float = 0.1) -> str:
     long, punctuated = ratios(length), ratios(signs)
     fused = smooth(long) * (1 + smooth(punctuated))
     for i in range(len(full) - 2, -1, -1):
-        if HEADING.search(full[i][0].path):  # a heading belongs to what follows it
+        if full[i][0].within.heading:  # a heading belongs to what follows it
             fused[i] = max(fused[i], fused[i + 1])
     least = threshold * np.average(fused, weights=sizes)
     chosen = fused >= least
