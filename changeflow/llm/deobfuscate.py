@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ LOOK_ALIKES = {
     "1": "il",
     "2": "z",
     "3": "e",
-    "4": "a",
+    "4": "ah",
     "5": "s",
     "6": "gb",
     "7": "t",
@@ -130,6 +131,7 @@ class Restorer:
 
 def readings(text: str) -> Iterator[list[tuple[str, float]]]:
     """For each place of a text the letters it may stand for, with log probabilities."""
+    single = all(len(part) == 1 for part in text.split(" "))
     i = 0
     while i < len(text):
         character, last = text[i], i
@@ -140,21 +142,28 @@ def readings(text: str) -> Iterator[list[tuple[str, float]]]:
             last += 2
         count, i = last - i + 1, last + 1
         if character in JOINERS:
-            yield [("", log(0.7)), (" ", log(0.3))] if count == 1 else [(" ", 0.0)]
+            joined = 0.7 if character != " " or single else 0.01  # the gap between two short words is mostly real
+            yield [("", log(joined)), (" ", log(1 - joined))] if count == 1 else [(" ", 0.0)]
         elif character in LOOK_ALIKES:
             letters = LOOK_ALIKES[character]
             options = [(letter, log(0.8 / len(letters))) for letter in letters] + [(" ", log(0.2))]
             yield from [options] * (1 if count > 2 or alone else count)
         elif not character.isalpha():
             yield [(" ", 0.0)]
-        elif count > 2:
-            yield [(character, log(0.7)), (character * 2, log(0.3))]
+        elif count > 1:
+            once = 0.7 if count > 2 else 0.3 if last == 1 else 0.001  # few words begin with a doubled letter
+            yield [(character, log(once)), (character * 2, log(1 - once))]
         else:
             yield [(character * count, 0.0)]
 
 
 def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text of words that may be disguised, and of runs of single letters."""
+    """Start, end and text of what may be a disguised word.
+
+    That is a word with a look-alike beside a letter, a doubled letter, or a
+    joiner between letters; a run of single letters; and two short words that
+    may be parts of one.
+    """
     found = w.find_words(data, offsets)
     if not len(found.start):
         return found.start, found.end, found.start
@@ -162,28 +171,43 @@ def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     padded = np.concatenate([data, np.full(4, 0x20, dtype=np.uint8)])
     letter, alike, joiner = IS_LETTER[padded], IS_LOOK_ALIKE[padded], IS_JOINER[padded]
     n = len(data)
-    before = np.concatenate([[True], letter[: n - 1] | alike[: n - 1] | (padded[: n - 1] <= 0x20)])
-    signs = alike[:n] & letter[1 : n + 1] & before
-    repeated = letter[:n] & (padded[:n] == padded[1 : n + 1]) & (padded[:n] == padded[2 : n + 2])
-    parted = letter[:n] & joiner[1 : n + 1] & letter[2 : n + 2] & joiner[3 : n + 3]
-    parted &= padded[1 : n + 1] > 0x20
-    places = np.flatnonzero(signs | repeated | parted)
+    after, before = letter[1 : n + 1], np.concatenate([[False], letter[: n - 1]])
+    begins = np.concatenate([[True], alike[: n - 1] | (padded[: n - 1] <= 0x20)]) | before
+    signs = alike[:n] & after & begins
+    signs |= IS_INNER[data] & before  # marks such as ! mostly end a sentence there
+    doubled = letter[:n] & (padded[:n] == padded[1 : n + 1])
+    parted = before & joiner[:n] & after & (data > 0x20)
+    places = np.flatnonzero(signs | doubled | parted)
     single = np.unique(np.searchsorted(found.start, places, side="right") - 1)
-    short = (found.end - found.start == 1) & (letter | alike)[found.start]
-    joined = short[1:] & short[:-1] & (rows[1:] == rows[:-1])
-    edges = np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8))
+    size = found.end - found.start
+    together = rows[1:] == rows[:-1]
+    short = (size == 1) & (letter | alike)[found.start]
+    edges = np.diff(np.concatenate([[False], short[1:] & short[:-1] & together, [False]]).astype(np.int8))
     first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     first, last = first[last - first >= 2], last[last - first >= 2]
+    part = (size <= FRAGMENT) & letter[found.start] & letter[found.end - 1]
+    pair = np.flatnonzero(part[1:] & part[:-1] & together & (size[1:] + size[:-1] > FRAGMENT))
     return (
-        np.concatenate([found.start[single], found.start[first]]),
-        np.concatenate([found.end[single], found.end[last]]),
-        np.concatenate([rows[single], rows[first]]),
+        np.concatenate([found.start[single], found.start[first], found.start[pair]]),
+        np.concatenate([found.end[single], found.end[last], found.end[pair + 1]]),
+        np.concatenate([rows[single], rows[first], rows[pair]]),
     )
 
 
+FRAGMENT = 3
+IS_INNER = table_of("0123456789@$")
+
+
 def restored_words(data: np.ndarray, offsets: np.ndarray, restorer: Restorer) -> pa.Array:
-    """For each text its disguised words as restored, separated by spaces."""
+    """For each text the words that read otherwise when restored, separated by spaces."""
     words: list[list[str]] = [[] for _ in range(len(offsets) - 1)]
-    for start, end, row in zip(*(x.tolist() for x in disguised_spans(data, offsets)), strict=True):
-        words[row].append(restorer.restore(data[start:end].tobytes().decode("utf-8")))
+    start, end, row = disguised_spans(data, offsets)
+    codes, keys = pd.factorize(w.hash_spans(data, start, end))
+    sample = np.zeros(len(keys), dtype=np.int64)
+    sample[codes] = np.arange(len(codes))
+    spans = [data[a:b].tobytes().decode("utf-8") for a, b in zip(start[sample].tolist(), end[sample].tolist())]
+    restored = [restorer.restore(span) for span in spans]
+    changed = np.array([own != span for own, span in zip(restored, spans)], dtype=bool)
+    for i in np.flatnonzero(changed[codes]).tolist() if len(codes) else ():
+        words[row[i]].append(restored[codes[i]])
     return pa.array([" ".join(x) for x in words], pa.string())

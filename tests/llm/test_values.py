@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from changeflow.llm import bpe, decontaminate, hmm, language_model, license_scan, quality, rans, sketch_join, token_files
 from changeflow.llm import toxicity, url_lists, words
-from changeflow.llm.deobfuscate import Restorer, character_counts
+from changeflow.llm.deobfuscate import Restorer, character_counts, restored_words
 from changeflow.llm.license_texts import LICENSES
 from changeflow.llm.main_text import main_text
 from changeflow.sources.tables import read_table
@@ -226,8 +226,13 @@ def test_language_model_beats_word_frequencies(spark, data_root):
 
 def test_disguised_words_are_restored(spark, data_root):
     restorer = Restorer(character_counts(read_table(spark, f"{data_root}/sf0.1", "documents")))
-    for disguised, plain in {"w0rthl3ss": "worthless", "i d i o t": "idiot", "mooorooon": "moron", "tr4sh": "trash", "s.c.u.m": "scum"}.items():
+    # Insults disguised in all ways that the channel knows.
+    disguises = {"w0rthl3ss": "worthless", "i d i o t": "idiot", "mooorooon": "moron", "tr4sh": "trash", "s.c.u.m": "scum"}
+    disguises |= {"id107": "idiot", "lloser": "loser", "mmoron": "moron", "mo.ron": "moron", "lo-ser": "loser", "sc um": "scum", "tras4": "trash"}
+    for disguised, plain in disguises.items():
         assert restorer.restore(disguised) == plain
+        block = next(words.text_blocks(pa.array([f"you are {disguised} today", None, ""])))
+        assert restored_words(block.data, block.offsets, restorer).to_pylist() == [plain, "", ""]
 
 
 def test_toxicity_on_held_out_labels(spark, data_root):
@@ -245,6 +250,20 @@ def test_main_text():
     assert main_text(None) == main_text("<nav>Menu") == ""
 
 
+def test_paragraphs_that_are_links_stay():
+    around = "<p>A long paragraph of the article, with commas, and with an end.</p>"
+    link = "<p><a href=x>Read the whole report, which came out today.</a></p>"
+    related = "<ul><li><a href=y>Other news</a></li><li><a href=z>More news, with a comma</a></li></ul>"
+    assert main_text(f"<article>{around}{link}{around}</article>{related}").split("\n")[1:] == [
+        "Read the whole report, which came out today.", "A long paragraph of the article, with commas, and with an end."
+    ]
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    deep = "<div>" * 100_000 + "Some text, and an end." + "</span>" * 100_000
+    assert main_text(deep) == "Some text, and an end."
+
+
 def test_main_text_of_styled_wrappers():
     body = "<p>The first sentence, which is long enough. The second one follows.</p>"
     for attributes in ('style="overflow:hidden"', 'class="has-sidebar no-comments"', 'id="share-enabled"', 'data-x="class=menu"'):
