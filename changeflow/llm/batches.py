@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -42,3 +43,13 @@ def map_texts(
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return frame.select(*[f"`{name}`" for name in needed]).mapInArrow(run, schema)
+
+
+def keeping_columns(frame: DataFrame, added: list[str], function: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a function that adds the ``added`` columns, and return the frame's own columns only.
+
+    Own columns with these names are set aside meanwhile, so they keep their values.
+    """
+    aside = {name: f"_own_{name}" for name in frame.columns if name in added}
+    result = function(frame.withColumnsRenamed(aside))
+    return result.select(*[F.col(f"`{aside.get(name, name)}`").alias(name) for name in frame.columns])

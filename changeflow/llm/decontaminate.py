@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import words as w
-from changeflow.llm.batches import map_texts
+from changeflow.llm.batches import keeping_columns, map_texts
 from changeflow.sources.tables import read_table
 
 FLAG_BITS = 22
@@ -201,13 +201,20 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", m
     otherwise only the hit passages go.  Documents without hits, null texts
     among them, stay as they are.
     """
-    found = find_passages(docs, benchmark, text, **options)
-    kept = found.where(F.col("hit_words") <= most * F.col("n_words"))
+
+    def clean(own: DataFrame) -> DataFrame:
+        found = find_passages(own, benchmark, text, **options)
+        return found.where(F.col("hit_words") <= most * F.col("n_words")).withColumn(text, without_spans(text))
+
+    return keeping_columns(docs, ["n_words", "spans", "hit_words", "items"], clean)
+
+
+def without_spans(text: str) -> Column:
+    """The text without the passages found in it."""
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
     ends = F.concat(F.col("spans.start"), F.array(F.length(text)))
     rest = F.zip_with(starts, ends, lambda a, b: F.substring(F.col(text), a + 1, b - a))
-    cleaned = F.when(F.col("hit_words") > 0, F.array_join(rest, "")).otherwise(F.col(text))
-    return kept.withColumn(text, cleaned).select(docs.columns)
+    return F.when(F.col("hit_words") > 0, F.array_join(rest, "")).otherwise(F.col(text))
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

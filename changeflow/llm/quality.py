@@ -171,7 +171,10 @@ def judge_documents(
 def keep_good(
     docs: DataFrame, host: str = "source", text: str = "text", least: int = 20, fewest_words: int = 10, most_repeated: int = 20
 ) -> DataFrame:
-    """The documents that ``judge_documents`` keeps, with their texts without common lines."""
+    """The documents that ``judge_documents`` keeps, with their texts without common lines.
+
+    Null and empty texts have too few words, so they go.
+    """
     repeated = bind(words_of(F.col(text)), lambda words: is_rejected(F.size(words), repeated_words(words), fewest_words, most_repeated))
     good = strip_common_lines(docs.where(F.col(text).isNotNull()), host, text, least)
     good = good.where((count_words(F.col("_rest")) >= fewest_words) & ~repeated)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import words as w
-from changeflow.llm.batches import map_texts
+from changeflow.llm.batches import keeping_columns, map_texts
 from changeflow.llm.deobfuscate import Restorer, character_counts, restored_words
 from changeflow.session import shared_dir
 from changeflow.sources.tables import read_table
@@ -184,8 +184,9 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Model:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose score is below one half."""
-    return score_documents(docs, train_on(docs, labels)).where("score < 0.5").select(docs.columns)
+    """The documents whose score is below one half, with their columns as they are; null and empty texts stay."""
+    model = train_on(docs, labels)
+    return keeping_columns(docs, ["score"], lambda own: score_documents(own, model).where("score < 0.5"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
