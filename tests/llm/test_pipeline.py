@@ -6,7 +6,7 @@ LAST = corpus_pipeline.STAGES[-1][0]
 
 
 def test_stages_keep_columns_and_their_values(spark, small, odd_docs):
-    docs = odd_docs.selectExpr("*", "'en' lang", "length(text) n_chars", "'own' hit_words").cache()
+    docs = odd_docs.selectExpr("*", "'en' lang", "length(text) n_chars", "'own' hit_words")
     own = {(r.doc_id, r.items, r.score, r.n_words, r.hit_words) for r in docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
         kept = stage(spark, docs, small)
