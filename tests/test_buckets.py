@@ -60,8 +60,8 @@ def test_order_batches_equal_merging_each_prefix_of_the_log(spark, small, tmp_pa
     merge_orders(spark, small, str(tmp_path), count, stop_after=2)
     work = merge_orders(spark, small, str(tmp_path), count)
     report = {r["batch"]: r for r in work.report().collect()}
-    snapshot = read_table(spark, small, "order_info").cache()
-    changes = table_changes(spark, small, "trade", "order_info").persist()
+    snapshot = read_table(spark, small, "order_info")
+    changes = table_changes(spark, small, "trade", "order_info")
     ends = batch_ends(changes, count)
     before = {r["order_id"]: tuple(r) for r in snapshot.collect()}
     for number, end in enumerate(ends, 1):
@@ -90,7 +90,7 @@ def test_owner_view_is_the_join_of_the_final_tables(spark, small, tmp_path, cuts
     for _ in range(2):  # the second run finds nothing new
         work = WalletOwners(spark, f"{tmp_path}/job", wallets, members)
         run_available(log_stream(spark, f"{tmp_path}/in/*", "*.parquet", 8 if cuts else None), work, f"{tmp_path}/ckpt")
-    changes = cdc.explode_rows(decoded(spark, small)).persist()
+    changes = cdc.explode_rows(decoded(spark, small))
 
     def final(database, table, schema, key, snapshot):
         return apply_typed(changes.where((F.col("database") == database) & (F.col("table") == table)), schema, [key], snapshot)
