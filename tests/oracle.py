@@ -28,12 +28,12 @@ def render(value) -> str:
         return bytes(value).hex()
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat(sep=" ")
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, (list, tuple)):
         return "[" + ",".join(render(v) for v in value) + "]"
     if isinstance(value, dict):
         return "{" + ",".join(f"{render(k)}:{render(v)}" for k, v in sorted(value.items(), key=lambda kv: render(kv[0]))) + "}"
-    if hasattr(value, "asDict"):
-        return render(tuple(value))
     return str(value)
 
 
