@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from changeflow.plans.cdc_jobs import WALLET_SCHEMA, typed_changes
 from changeflow.session import prepare, run_dir
-from changeflow.sources.tables import read_table
-from changeflow.streaming.replicate import TypedReplication, log_stream, run_available
+from changeflow.sources.tables import read_table, table_stream
+from changeflow.streaming.replicate import LOG_SCHEMA, TypedReplication, run_available
 from changeflow.streaming.targets import Table
 
 WALLETS, MEMBERS, OWNERS = "wallets", "members", "wallet_owners"
@@ -72,5 +72,5 @@ def wallet_owner_view(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     folder = run_dir(spark, "wallet_owners")
     work = WalletOwners(spark, folder, read_table(spark, root, "wallet"), read_table(spark, root, "member_info"))
-    run_available(log_stream(spark, root, "binlog_messages.parquet"), work, f"{folder}/checkpoint")
+    run_available(table_stream(spark, root, "binlog_messages", LOG_SCHEMA), work, f"{folder}/checkpoint")
     return work.targets()[OWNERS]

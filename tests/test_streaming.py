@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from changeflow.operators import cdc
 from changeflow.plans.cdc_jobs import WALLET_SCHEMA, apply_typed
 from changeflow.plans.feeds import ARRIVAL, dedupe_by_id, on_time, orders_lenient, window_report
+from changeflow.sources.tables import table_stream
 from changeflow.streaming.feeds import dedupe_stream, report_windows, window_report_stream
 from changeflow.streaming.jobs import retract_stream
 from changeflow.streaming.replicate import TypedReplication, WideReplication, log_stream, run_available
@@ -36,6 +37,17 @@ def made_up_log(n=60, seed=2):
     return rows
 
 
+def test_tables_stream_from_a_file_or_a_folder(spark, tmp_path):
+    rows = spark.range(100)
+    rows.repartition(3).write.parquet(f"{tmp_path}/folder/numbers.parquet")
+    rows.toPandas().to_parquet(f"{tmp_path}/numbers.parquet")
+    for root in (tmp_path, tmp_path / "folder"):
+        name = f"numbers_{root.name}".replace("-", "_")
+        stream = table_stream(spark, str(root), "numbers", rows.schema)
+        stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
+        assert spark.table(name).count() == 100
+
+
 def test_replication_is_independent_of_batch_cuts(spark, tmp_path):
     rows = made_up_log()
     log = spark.createDataFrame(rows, LOG)
