@@ -14,13 +14,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm import words as w
 from changeflow.llm.batches import map_texts
 from changeflow.llm.components import connected_components
-from changeflow.session import run_dir
+from changeflow.session import prepare, run_dir
 from changeflow.sources.tables import read_table
 
 SHORT_BITS = 512
@@ -180,7 +180,7 @@ def similar_documents(
     the others, which joins most of a group of copies with few comparisons.
     Only documents that are still apart meet each other in a second round.
     """
-    spark = docs.sparkSession
+    spark = prepare(docs.sparkSession)
     folder = run_dir(spark, "similar-documents")
     source = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
 
@@ -197,9 +197,10 @@ def similar_documents(
     single = stored(sketches.join(firsts, ["node", *marks]).dropDuplicates(["node", *marks]), "distinct")
     delete(spark, f"{folder}/sketches")  # the two tables above hold all that is still needed
 
+    # The chunks are the largest table here, so the window shuffles them only once.
     chunks = single.select("node", F.explode("chunks").alias("chunk"))
-    hubs = chunks.groupBy("chunk").agg(F.min("node").alias("hub"))
-    met = stored(chunks.join(hubs, "chunk").where("node > hub"), "met")
+    hub = F.min("node").over(Window.partitionBy("chunk"))
+    met = stored(chunks.select("chunk", "node", hub.alias("hub")).where("node > hub"), "met")
     wanted = met.select("node").union(met.select("hub")).distinct()
     sets = stored(shingle_sets(source.join(wanted, "node", "left_semi"), width), "sets")
     pairs = met.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
@@ -220,6 +221,8 @@ def similar_documents(
     more = similar_links(pairs, single, sets, percent)
     stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
     final = connected_components(stars.union(more)).withColumnRenamed("node", "first")
+    for name in ("distinct", "met", "sets", "links", "rest"):  # the components are stored by now
+        delete(spark, f"{folder}/{name}")
     return members.join(final, "first", "left").select(
         F.col("node").alias("doc_id"),
         F.col("size").alias("n_shingles"),

@@ -1,6 +1,11 @@
 """The stages of the corpus pipeline on odd rows, clashing column names and empty tables."""
 
+import os
+from urllib.parse import urlparse
+
 import corpus_pipeline
+from changeflow.llm import sketch_join
+from changeflow.session import shared_dir
 
 LAST = corpus_pipeline.STAGES[-1][0]
 
@@ -21,3 +26,16 @@ def test_stages_on_an_empty_table(spark, small, odd_docs):
     docs = odd_docs.selectExpr("*", "'en' lang", "length(text) n_chars").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small).collect() == []
+
+
+def test_near_duplicates_free_the_disk_they_no_longer_need(spark, odd_docs):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    runs = f"{urlparse(shared_dir(spark)).path}/runs"
+    before, earlier = shuffle_files(), set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    assert sketch_join.keep_one_of_each(odd_docs).collect()
+    assert not shuffle_files() - before
+    (own,) = (name for name in set(os.listdir(runs)) - earlier if name.startswith("similar-documents"))
+    assert os.listdir(f"{runs}/{own}") == ["members"]
