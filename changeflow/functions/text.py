@@ -13,17 +13,7 @@ from pyspark.sql import functions as F
 
 # Separator of word tokens: any run of characters other than ASCII letters,
 # digits and underscore.
-NON_WORD = "[^A-Za-z0-9_]+"
-
-
-def split_dropping_trailing(text: Column, pattern: str) -> Column:
-    """Split on ``pattern``; keep leading and inner empty tokens, drop trailing ones.
-
-    A text made only of separators gives no tokens; the empty text gives one
-    empty token.
-    """
-    kept = F.rtrim(text) if pattern == " " else F.regexp_replace(text, f"(?:{pattern})\\z", "")
-    return F.when((kept == "") & (text != ""), F.array().cast("array<string>")).otherwise(F.split(kept, pattern, -1))
+NON_WORD = r"\W+"
 
 
 def word_tokens(text: Column) -> Column:
@@ -32,13 +22,27 @@ def word_tokens(text: Column) -> Column:
 
 
 def nonword_tokens(text: Column) -> Column:
-    """Split on non-word runs keeping case, a leading empty and inner tokens."""
-    return split_dropping_trailing(text, NON_WORD)
+    """Split on non-word runs keeping case, a leading empty and inner tokens.
+
+    A text made only of separators gives no tokens; the empty text gives one
+    empty token.
+    """
+
+    def drop_last(tokens: Column) -> Column:  # a run is one separator, so at most one trailing token is empty
+        only_separators = (F.size(tokens) == 2) & (tokens[0] == "")
+        return (
+            F.when((text == "") | (F.element_at(tokens, -1) != ""), tokens)
+            .when(only_separators, F.array().cast("array<string>"))
+            .otherwise(F.slice(tokens, 1, F.size(tokens) - 1))
+        )
+
+    return F.transform(F.array(F.split(text, NON_WORD, -1)), drop_last)[0]  # so the text is split only once
 
 
 def space_tokens(text: Column) -> Column:
-    """Split on every single space character (U+0020)."""
-    return split_dropping_trailing(text, " ")
+    """Split on every single space character (U+0020), with the same rule for empty tokens."""
+    kept = F.rtrim(text)
+    return F.when((kept == "") & (text != ""), F.array().cast("array<string>")).otherwise(F.split(kept, " ", -1))
 
 
 def utf16_length(text: Column) -> Column:

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -90,6 +91,14 @@ def test_tokenizers_follow_java_split(spark):
         assert r["w"] == [p for p in re.split("[^a-z0-9_]+", t.lower()) if p], t
 
 
+def test_word_split_of_a_long_run_of_separators_is_linear(spark):
+    # A made-up text: 300,000 letters outside ASCII are one separator.  Trying every start in it takes minutes.
+    df = spark.range(1).select(F.concat(F.repeat(F.lit("é"), 300_000), F.lit("a")).alias("t"))
+    begin = time.monotonic()
+    assert df.select(tx.nonword_tokens(F.col("t"))).first()[0] == ["", "a"]
+    assert time.monotonic() - begin < 20
+
+
 def test_utf16_length_counts_surrogate_pairs(spark):
     df = spark.createDataFrame([("a😀b",), ("é",), ("é",), (None,)], "t string")
     assert [r[0] for r in df.select(tx.utf16_length(F.col("t"))).collect()] == [4, 1, 2, 0]
