@@ -1,5 +1,7 @@
 """Snapshot loads: bucketed by key, key first, an existing target untouched."""
 
+import gzip
+
 from changeflow.plans import stores
 from changeflow.sources import files
 
@@ -66,3 +68,20 @@ def test_last_line_of_a_side_file_wins(spark, tmp_path):
     (tmp_path / "a.txt").write_text("1,one\n 2 ,two, too\nno comma\nx,y\n1,uno\n")
     (tmp_path / "b.txt").write_text("1,eins\n")
     assert {(r.key, r.value) for r in files.read_lookup(spark, str(tmp_path)).collect()} == {(1, "eins"), (2, "two, too")}
+
+
+def test_text_lines_of_plain_and_packed_files(spark, tmp_path):
+    """Made-up files; only the packed one goes through the slower text reader."""
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "a.txt").write_bytes("\ufeffé\r\n\n x\n".encode())
+    (tmp_path / "deep" / "b.txt").write_bytes(b"no end \xff")
+    (tmp_path / "empty.txt").write_bytes(b"")
+    (tmp_path / "c.txt.gz").write_bytes(gzip.compress(b"packed\nlines\n"))
+    lines = files.text_file_lines(spark, str(tmp_path))
+    found = lines.selectExpr("file_name", "line_no", "cast(line as binary) line").collect()
+    assert sorted((r["file_name"], r["line_no"], bytes(r["line"])) for r in found) == [
+        ("a.txt", 1, "\ufeffé".encode()), ("a.txt", 2, b""), ("a.txt", 3, b" x"),
+        ("b.txt", 1, "no end \ufffd".encode()), ("c.txt.gz", 1, b"packed"), ("c.txt.gz", 2, b"lines"),
+    ]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" in plan or "BinaryFile" in plan
