@@ -34,7 +34,8 @@ class BatchedMerge:
 
     ``changes`` are exploded row changes.  They are typed and stored by batch
     once; each batch then rewrites only the buckets that it touches and is
-    recorded when it is done.  Calling ``run`` again on the same folder goes on
+    recorded, with what it did, when it is done.  Only rows with a changed key
+    are merged and compared; the others are copied.  Calling ``run`` again on the same folder goes on
     after the last finished batch.
     """
 
@@ -68,6 +69,7 @@ class BatchedMerge:
         typed = typed.select("*", batch("seq.partition", "seq.offset")).repartition("batch", F.col("seq.offset") % 16)
         typed.write.mode("overwrite").partitionBy("batch").parquet(f"{self.folder}/changes")
         table = self.store.write(self.TARGET, snapshot.select(*self.schema.names), self.keys, 0)
+        self.record(0, snapshot.limit(0), snapshot.limit(0))
         self.store.commit(0, {self.TARGET: table})
         sizes = messages.groupBy(batch(*MESSAGE)).agg(
             F.count_distinct(*MESSAGE).alias("envelopes"), F.count(F.lit(1)).alias("changes")
@@ -88,32 +90,34 @@ class BatchedMerge:
                 changes = self.spark.read.schema(schema).parquet(path)
                 touched = self.store.touched(changes, self.keys, table)
                 state = self.store.read(table, touched)
-                rows = cdc.apply_changes(changes, self.keys, self.schema.names, state=state).select(*self.schema.names)
-                table = self.store.write(self.TARGET, rows, self.keys, number, table, touched)
+                changed = changes.select(*self.keys).dropna().distinct()
+                old = state.join(changed, self.keys, "left_semi")
+                new = cdc.apply_changes(changes, self.keys, self.schema.names, state=old).select(*self.schema.names).persist()
+                kept = state.join(changed, self.keys, "left_anti").select(*self.schema.names)
+                table = self.store.write(self.TARGET, kept.unionByName(new), self.keys, number, table, touched)
+                self.record(number, old, new)
+                new.unpersist()
             self.store.commit(number, {self.TARGET: table})
 
-    def report(self) -> DataFrame:
-        """What each finished batch inserted, updated and deleted, from the files before and after it."""
-        manifests = self.store.manifests().where(F.col("path") != "").select("batch", "bucket", "path")
-        # A bucket's folder is new in the batch that wrote it, and old in the next batch that replaces it.
-        folders = manifests.groupBy("path").agg(F.min("batch").alias("begin"), (F.max("batch") + 1).alias("end")).collect()
-        last = self.store.last_batch()
-        sides = [(x.path, x.begin, True) for x in folders if x.begin]
-        sides += [(x.path, x.end, False) for x in folders if x.end <= last]
-        places = self.spark.createDataFrame(sides, "folder string, batch int, new boolean")
-        place = F.regexp_extract(F.col("_metadata.file_path"), r"/v=(\d+)/_bucket=(\d+)/", 0)
-        rows = self.spark.read.schema(self.schema).parquet(*[x.path for x in folders])
-        rows = rows.select(*self.keys, F.struct(*self.schema.names).alias("row"), place.alias("place"))
-        places = places.select(F.regexp_extract(F.concat("folder", F.lit("/")), r"/v=(\d+)/_bucket=(\d+)/", 0).alias("place"), "batch", "new")
-        both = rows.join(F.broadcast(places), "place").groupBy("batch", *self.keys).agg(
-            F.max(F.when(~F.col("new"), F.col("row"))).alias("old"), F.max(F.when(F.col("new"), F.col("row"))).alias("new")
+    def record(self, number: int, old: DataFrame, new: DataFrame) -> None:
+        """Store how many keys a batch inserted, updated and deleted, from the rows of its keys before and after it."""
+        sides = [rows.select(*self.keys, F.struct(*self.schema.names).alias(side)) for side, rows in (("old", old), ("new", new))]
+        both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*self.keys).agg(
+            F.max("old").alias("old"), F.max("new").alias("new")
         )
-        old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
-        counts = both.groupBy("batch").agg(
-            F.count_if(~old).alias("inserted"),
-            F.count_if(old & new & ~F.col("old").eqNullSafe(F.col("new"))).alias("updated"),
-            F.count_if(~new).alias("deleted"),
+        before, after = F.col("old").isNotNull(), F.col("new").isNotNull()
+        counts = both.agg(
+            F.count_if(~before).alias("inserted"),
+            F.count_if(before & after & ~F.col("old").eqNullSafe(F.col("new"))).alias("updated"),
+            F.count_if(~after).alias("deleted"),
         )
+        counts.write.mode("overwrite").parquet(f"{self.folder}/effects/batch={number}")
+
+    def report(self) -> DataFrame:
+        """What each finished batch inserted, updated and deleted."""
+        last = self.store.last_batch()
+        effects = "inserted long, updated long, deleted long, batch int"
+        counts = self.spark.read.schema(effects).parquet(f"{self.folder}/effects")
         first = self.store.read(self.store.tables(0)[self.TARGET]).count()
         known = self.batches().where(F.col("batch") <= last).join(counts, "batch", "left").na.fill(0)
         grown = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("batch"))

@@ -78,6 +78,16 @@ def test_order_batches_equal_merging_each_prefix_of_the_log(spark, small, tmp_pa
     assert sum(r["envelopes"] for r in report.values()) == changes.select("partition", "offset").distinct().count()
 
 
+def test_a_batch_merges_only_the_rows_that_it_changes(spark, small, tmp_path, monkeypatch):
+    merged, apply = [], cdc.apply_changes
+    monkeypatch.setattr(cdc, "apply_changes", lambda *args, state: merged.append((args[0], state)) or apply(*args, state=state))
+    merge_orders(spark, small, str(tmp_path), 4)
+    assert merged
+    for changes, state in merged:
+        keys = {r["order_id"] for r in changes.select("order_id").collect()}
+        assert {r["order_id"] for r in state.select("order_id").collect()} <= keys
+
+
 @pytest.mark.parametrize("cuts", [[], [0.3, 0.6]])
 def test_owner_view_is_the_join_of_the_final_tables(spark, small, tmp_path, cuts):
     log = read_table(spark, small, "binlog_messages")
