@@ -10,6 +10,7 @@ commit makes writing safe when executors are lost.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -80,6 +81,7 @@ class WordTokenizer:
 
     def load(self) -> None:
         """Load the tokenizer, and a form of it for single words that need no normalising or splitting."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         from tokenizers.normalizers import Sequence
         from tokenizers.pre_tokenizers import ByteLevel
